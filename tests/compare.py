@@ -64,3 +64,24 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9) -> Non
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q, rel) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
+
+
+def assert_same_rows_in_duckdb(spark_df, source_dir: str, sql: str, scratch: str) -> None:
+    """Exact multiset equality for large results: Spark writes Parquet, DuckDB diffs it."""
+    path = f"{scratch}/result"
+    spark_df.write.mode("error").parquet(path)
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    con.execute(f"CREATE VIEW expected AS {sql}")
+    con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    cols = [r[0] for r in con.execute("DESCRIBE expected").fetchall()]
+    got_cols = [r[0] for r in con.execute("DESCRIBE got").fetchall()]
+    assert got_cols == cols, (got_cols, cols)
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_exp = con.execute("SELECT count(*) FROM expected").fetchone()[0]
+    assert n_got == n_exp, f"row count {n_got} != {n_exp}"
+    extra = con.execute(f"SELECT count(*) FROM (SELECT {', '.join(cols)} FROM got EXCEPT ALL "
+                        f"SELECT {', '.join(cols)} FROM expected)").fetchone()[0]
+    assert extra == 0, f"{extra} rows differ"
