@@ -226,3 +226,14 @@ SELECT lga, year,
     AS other_type
 FROM c WHERE lga IS NOT NULL AND year IS NOT NULL GROUP BY lga, year
 """
+
+FANOUT_SCHOOL_NAMES_SQL = f"""
+WITH s AS ({STAGED_RETURNS_SQL}),
+d AS (SELECT DISTINCT school_name, school_type, ownership, lga AS lga_name FROM s),
+g AS (SELECT school_name, count(*) AS dim_rows, count(DISTINCT lga_name) AS lgas FROM d GROUP BY school_name
+      HAVING count(*) > 1),
+c AS (SELECT school_name, count(*) AS staged_rows FROM s GROUP BY school_name)
+SELECT g.school_name, dim_rows, lgas, coalesce(staged_rows, 0) AS staged_rows,
+  coalesce(staged_rows, 0) * (dim_rows - 1) AS extra_fact_rows
+FROM g LEFT JOIN c ON g.school_name IS NOT DISTINCT FROM c.school_name
+"""
