@@ -120,10 +120,10 @@ def flatten_star(fact: DataFrame, dim_school: DataFrame, dim_lga: DataFrame) ->
 class EducationMart:
     """The education star built lazily from one landing table, each part built once."""
 
-    def __init__(self, raw: DataFrame, years: Iterable[int] = DEFAULT_YEARS):
+    def __init__(self, raw: DataFrame, years: Iterable[int] = DEFAULT_YEARS, staged: DataFrame | None = None):
         self.raw = raw
         self.years = tuple(years)
-        self._parts: dict[str, DataFrame] = {}
+        self._parts: dict[str, DataFrame] = {} if staged is None else {"staged": staged}
 
     def _get(self, name: str, make) -> DataFrame:
         if name not in self._parts:
