@@ -73,3 +73,16 @@ def running_offsets(df: DataFrame, order: Sequence[Column], weight: str, out: st
     return (with_local.join(F.broadcast(offsets), "_pid")
             .withColumn(out, (F.col("_before") + F.col("_local")).cast("long"))
             .drop("_pid", "_local", "_before"))
+
+
+# Most rows a table may have to be broadcast by ``broadcast_if_small``.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Otherwise it is returned unmarked and Spark's own size-checked join selection and
+    adaptive skew handling apply.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
