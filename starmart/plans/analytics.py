@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import safe_ratio
-from starmart.plans.education import stage_returns
-from starmart.plans.returns import SCHOOL, current_returns
+from starmart.plans.returns import SCHOOL, current_from_landing
 from starmart.sources.landing import education_raw
 
 LGA_YEAR = ["lga", "year"]
@@ -221,7 +220,7 @@ def type_pivot(current: DataFrame) -> DataFrame:
 
 
 def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_returns(stage_returns(education_raw(spark, source_dir)))
+    return current_from_landing(education_raw(spark, source_dir))
 
 
 def education_lga_year_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import staged_percent, staged_ratio
 from starmart.functions.text import strip, title_case
 from starmart.operators.keys import number_rows
+from starmart.session import checkpoint_root
 from starmart.sources.landing import EDUCATION_COLUMNS, education_raw
 
 KPI_COLUMNS = ["student_teacher_ratio", "female_enrollment_pct", "female_teacher_pct"]
@@ -123,7 +124,7 @@ class EducationMart:
     def __init__(self, raw: DataFrame, years: Iterable[int] = DEFAULT_YEARS, staged: DataFrame | None = None):
         self.raw = raw
         self.years = tuple(years)
-        self._parts: dict[str, DataFrame] = {} if staged is None else {"staged": staged}
+        self._parts: dict[str, DataFrame] = {} if staged is None else {"staged": staged, "stored_staged": staged}
 
     def _get(self, name: str, make) -> DataFrame:
         if name not in self._parts:
@@ -134,13 +135,25 @@ class EducationMart:
     def staged(self) -> DataFrame:
         return self._get("staged", lambda: stage_returns(self.raw))
 
+    @property
+    def stored_staged(self) -> DataFrame:
+        """Staging written once to the checkpoint folder, shared by dimensions and fact.
+
+        Keys and facts read staging several times; storing it once avoids repeating
+        the deduplication shuffle for each of them.
+        """
+        def store():
+            checkpoint_root(self.raw.sparkSession)
+            return self.staged.checkpoint(eager=True)
+        return self._get("stored_staged", store)
+
     @property
     def dim_lga(self) -> DataFrame:
-        return self._get("dim_lga", lambda: lga_dimension(self.staged))
+        return self._get("dim_lga", lambda: lga_dimension(self.stored_staged))
 
     @property
     def dim_school(self) -> DataFrame:
-        return self._get("dim_school", lambda: school_dimension(self.staged))
+        return self._get("dim_school", lambda: school_dimension(self.stored_staged))
 
     @property
     def dim_date(self) -> DataFrame:
@@ -148,7 +161,7 @@ class EducationMart:
 
     @property
     def fact(self) -> DataFrame:
-        return self._get("fact", lambda: build_fact(self.staged, self.dim_school, self.dim_lga, self.dim_date))
+        return self._get("fact", lambda: build_fact(self.stored_staged, self.dim_school, self.dim_lga, self.dim_date))
 
     @property
     def view(self) -> DataFrame:

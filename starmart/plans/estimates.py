@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.education import EducationMart, stage_returns
-from starmart.plans.returns import current_returns
+from starmart.plans.returns import current_from_landing
 from starmart.sources.landing import education_raw
 
 # Relative standard deviation of the distinct-count sketch: 1%, so the 5% bound is
@@ -77,7 +77,7 @@ def approx_distinct_schools_per_lga(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_ratio_quantiles_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated ratio quantiles per LGA and year."""
-    return approx_ratio_quantiles(current_returns(stage_returns(education_raw(spark, source_dir))))
+    return approx_ratio_quantiles(current_from_landing(education_raw(spark, source_dir)))
 
 
 def sampled_return_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01,

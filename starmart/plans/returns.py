@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.plans.education import STAGED_COLUMNS, stage_returns
+from starmart.plans.education import STAGED_COLUMNS, add_kpis, stage_returns, tidy_returns
 from starmart.sources.landing import EDUCATION_COLUMNS, education_raw
 
 RETURN_KEY = ["lga", "school_name", "year"]
@@ -39,6 +39,15 @@ def current_returns(staged: DataFrame) -> DataFrame:
             .drop("_latest").dropDuplicates().select(*STAGED_COLUMNS))
 
 
+def current_from_landing(raw: DataFrame) -> DataFrame:
+    """``current_returns(stage_returns(raw))`` without staging's own deduplication.
+
+    Current returns keep distinct rows after tidying, which already removes the exact
+    landing repeats staging drops, so one shuffle is saved with the same result.
+    """
+    return current_returns(add_kpis(tidy_returns(raw.select(*EDUCATION_COLUMNS))).select(*STAGED_COLUMNS))
+
+
 def merge_current(current: DataFrame, load: DataFrame) -> DataFrame:
     """Merge staged rows of a new load into a current table; merging twice changes nothing."""
     return current_returns(current.select(*STAGED_COLUMNS).unionByName(load.select(*STAGED_COLUMNS)))
@@ -162,7 +171,7 @@ def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def current_school_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current return of each school and year after merging all loads."""
-    return current_returns(_staged(spark, source_dir))
+    return current_from_landing(education_raw(spark, source_dir))
 
 
 def conflicting_school_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,4 +201,4 @@ def school_year_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versioned history of each school's type and ownership."""
-    return attribute_history(current_returns(_staged(spark, source_dir)))
+    return attribute_history(current_from_landing(education_raw(spark, source_dir)))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import add_nulls_as_zero, safe_ratio
 from starmart.functions.text import canonical_lga, month_name, month_number, strip, title_case
-from starmart.plans.returns import broken_rules, current_returns
-from starmart.plans.education import stage_returns
+from starmart.plans.returns import broken_rules, current_from_landing
 from starmart.sources.landing import REVENUE_COLUMNS, education_raw, health_raw, revenue_raw
 
 # Facility types written in their standard spelling, keyed by their lower-case form.
@@ -202,7 +201,7 @@ def staff_vs_revenue_by_lga(spark: SparkSession, source_dir: str, year: int = 20
 
 def lga_scorecard(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
     """Education, health and revenue figures per LGA for a year."""
-    current = current_returns(stage_returns(education_raw(spark, source_dir)))
+    current = current_from_landing(education_raw(spark, source_dir))
     return scorecard(current, health_staging(spark, source_dir), revenue_staging(spark, source_dir), year)
 
 
