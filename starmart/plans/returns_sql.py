@@ -185,14 +185,20 @@ SELECT lga, school_name, school_type, ownership, year, prev_year, pupils, prev_p
 FROM l WHERE prev_year IS NOT NULL
 """
 
+# Ordinary least squares from exact integer sums, years counted from 2000.
 ENROLMENT_TREND_BY_SCHOOL_SQL = _PUPILS + """,
-t AS (SELECT lga, school_name, school_type, ownership, count(*) AS years,
-        regr_slope(pupils, year) AS slope, regr_intercept(pupils, year) AS icpt, max(year) AS last_year,
-        CASE WHEN var_pop(pupils) > 0 THEN regr_r2(pupils, year) END AS r_squared
-      FROM py WHERE pupils IS NOT NULL GROUP BY ALL HAVING count(*) >= 3)
-SELECT lga, school_name, school_type, ownership, CAST(years AS BIGINT) AS years, slope,
-  icpt + slope * (last_year + 1) AS projected_next, r_squared
-FROM t
+s AS (SELECT lga, school_name, school_type, ownership, count(*) AS n,
+        CAST(sum(year - 2000) AS BIGINT) AS sx, CAST(sum(pupils) AS BIGINT) AS sy,
+        CAST(sum((year - 2000) * (year - 2000)) AS BIGINT) AS sxx,
+        CAST(sum((year - 2000) * pupils) AS BIGINT) AS sxy,
+        CAST(CAST(sum(pupils * pupils) AS BIGINT) AS DOUBLE) AS syy_d, max(year) AS last_year
+      FROM py WHERE pupils IS NOT NULL GROUP BY ALL HAVING count(*) >= 3),
+d AS (SELECT *, CAST(n * sxx - sx * sx AS DOUBLE) AS dxx, CAST(n * sxy - sx * sy AS DOUBLE) AS dxy,
+        n::DOUBLE * syy_d - sy::DOUBLE * sy::DOUBLE AS dyy FROM s)
+SELECT lga, school_name, school_type, ownership, CAST(n AS BIGINT) AS years, dxy / dxx AS slope,
+  sy::DOUBLE / n::DOUBLE + (dxy / dxx) * ((last_year + 1 - 2000)::DOUBLE - sx::DOUBLE / n::DOUBLE) AS projected_next,
+  CASE WHEN dyy <> 0 THEN (dxy * dxy) / (dxx * dyy) END AS r_squared
+FROM d
 """
 
 RATIO_QUANTILES_BY_LGA_SQL = _CURRENT + """,

@@ -23,7 +23,7 @@ CASES = [
     (analytics.classroom_crowding, q.CLASSROOM_CROWDING_SQL, 0),
     (analytics.enrolment_growth_by_school, q.ENROLMENT_GROWTH_BY_SCHOOL_SQL, 0),
     (analytics.ratio_quantiles_by_lga, q.RATIO_QUANTILES_BY_LGA_SQL, 0),
-    (analytics.enrolment_trend_by_school, q.ENROLMENT_TREND_BY_SCHOOL_SQL, 1e-9),
+    (analytics.enrolment_trend_by_school, q.ENROLMENT_TREND_BY_SCHOOL_SQL, 0),
     (analytics.lga_enrolment_change, q.LGA_ENROLMENT_CHANGE_SQL, 0),
     (analytics.school_type_pivot_by_lga, q.SCHOOL_TYPE_PIVOT_BY_LGA_SQL, 0),
 ]
