@@ -21,14 +21,14 @@ from starmart.session import checkpoint_root
 _ROW_BITS = 33
 
 
-def _partitions_for(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def _pinned_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, stored so partitions cannot change.
+
+    No partition count is given, so adaptive execution may merge neighbouring ranges
+    of a small table; merged ranges stay contiguous, so the order is kept.
+    """
     checkpoint_root(df.sparkSession)
-    ranged = df.repartitionByRange(_partitions_for(df), *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return ranged.checkpoint(eager=True)
 
 
