@@ -64,6 +64,7 @@ JOBS = {
     "enrolment_trend_by_school": analytics.enrolment_trend_by_school,
     "lga_enrolment_change": analytics.lga_enrolment_change,
     "school_type_pivot_by_lga": analytics.school_type_pivot_by_lga,
+    "teacher_gap_by_lga": analytics.teacher_gap_by_lga,
     "health_staging": services.health_staging,
     "revenue_staging": services.revenue_staging,
     "invalid_revenue_rows": services.invalid_revenue_rows,

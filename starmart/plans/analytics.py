@@ -208,6 +208,25 @@ def lga_change(summary: DataFrame) -> DataFrame:
         (F.lit(100.0) * safe_ratio(F.col("teachers") - F.col("prev_teachers"), F.col("prev_teachers"))).alias("teachers_change_pct"))
 
 
+def teacher_gap(current: DataFrame, max_ratio: int = 40) -> DataFrame:
+    """Teachers each LGA needs per year to bring its pupil-teacher ratio down to ``max_ratio``.
+
+    Over returns reporting both pupils and teachers: teachers_needed is the smallest
+    count with pupils / teachers_needed <= max_ratio (an exact integer ceiling), and
+    teacher_gap how many are missing (0 when none). schools_over counts returns whose
+    staged ratio exceeds the target.
+    """
+    both = _both("enrollment_total", "teachers_total")
+    agg = _lga_years(current).groupBy(*LGA_YEAR).agg(
+        _sum_where("enrollment_total", both).alias("pupils"),
+        _sum_where("teachers_total", both).alias("teachers"),
+        F.count(F.when(F.col("student_teacher_ratio") > F.lit(float(max_ratio)), F.lit(1))).alias("schools_over"))
+    needed = F.floor((F.col("pupils") + F.lit(max_ratio - 1)) / F.lit(max_ratio)).cast("long")
+    return agg.select(*LGA_YEAR, "pupils", "teachers", needed.alias("teachers_needed"),
+                      F.greatest(needed - F.col("teachers"), F.lit(0)).cast("long").alias("teacher_gap"),
+                      "schools_over")
+
+
 SCHOOL_TYPES = {"primary": "Primary", "junior_secondary": "Junior Secondary", "senior_secondary": "Senior Secondary"}
 
 
@@ -281,3 +300,8 @@ def lga_enrolment_change(spark: SparkSession, source_dir: str) -> DataFrame:
 def school_type_pivot_by_lga(spark: SparkSession, source_dir: str) -> DataFrame:
     """Schools per LGA and year pivoted by school type."""
     return type_pivot(_current(spark, source_dir))
+
+
+def teacher_gap_by_lga(spark: SparkSession, source_dir: str, max_ratio: int = 40) -> DataFrame:
+    """Teachers missing per LGA and year against a target pupil-teacher ratio."""
+    return teacher_gap(_current(spark, source_dir), max_ratio)

@@ -243,3 +243,16 @@ SELECT g.school_name, dim_rows, lgas, coalesce(staged_rows, 0) AS staged_rows,
   coalesce(staged_rows, 0) * (dim_rows - 1) AS extra_fact_rows
 FROM g LEFT JOIN c ON g.school_name IS NOT DISTINCT FROM c.school_name
 """
+
+TEACHER_GAP_BY_LGA_SQL = _CURRENT + """,
+a AS (SELECT lga, year,
+        CAST(sum(enrollment_total) FILTER (WHERE enrollment_total IS NOT NULL AND teachers_total IS NOT NULL)
+             AS BIGINT) AS pupils,
+        CAST(sum(teachers_total) FILTER (WHERE enrollment_total IS NOT NULL AND teachers_total IS NOT NULL)
+             AS BIGINT) AS teachers,
+        count(*) FILTER (WHERE student_teacher_ratio > 40) AS schools_over
+      FROM c WHERE lga IS NOT NULL AND year IS NOT NULL GROUP BY lga, year)
+SELECT lga, year, pupils, teachers, CAST(ceil(pupils / 40) AS BIGINT) AS teachers_needed,
+  CAST(greatest(CAST(ceil(pupils / 40) AS BIGINT) - teachers, 0) AS BIGINT) AS teacher_gap, schools_over
+FROM a
+"""

@@ -26,6 +26,7 @@ CASES = [
     (analytics.enrolment_trend_by_school, q.ENROLMENT_TREND_BY_SCHOOL_SQL, 0),
     (analytics.lga_enrolment_change, q.LGA_ENROLMENT_CHANGE_SQL, 0),
     (analytics.school_type_pivot_by_lga, q.SCHOOL_TYPE_PIVOT_BY_LGA_SQL, 0),
+    (analytics.teacher_gap_by_lga, q.TEACHER_GAP_BY_LGA_SQL, 0),
 ]
 
 
