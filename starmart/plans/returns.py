@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.plans.education import STAGED_COLUMNS, add_kpis, stage_returns, tidy_returns
-from starmart.sources.landing import EDUCATION_COLUMNS, education_raw
+from starmart.sources.landing import EDUCATION_COLUMNS, education_raw, spread
 
 RETURN_KEY = ["lga", "school_name", "year"]
 SCHOOL = ["lga", "school_name", "school_type", "ownership"]
@@ -45,7 +45,7 @@ def current_from_landing(raw: DataFrame) -> DataFrame:
     Current returns keep distinct rows after tidying, which already removes the exact
     landing repeats staging drops, so one shuffle is saved with the same result.
     """
-    return current_returns(add_kpis(tidy_returns(raw.select(*EDUCATION_COLUMNS))).select(*STAGED_COLUMNS))
+    return current_returns(add_kpis(tidy_returns(spread(raw.select(*EDUCATION_COLUMNS)))).select(*STAGED_COLUMNS))
 
 
 def merge_current(current: DataFrame, load: DataFrame) -> DataFrame:

@@ -27,6 +27,18 @@ REVENUE_COLUMNS = ["lga", "month", "igr_collected", "federal_allocation", "total
 UPLOAD_COLUMNS = ["file_name", "line_no", "line"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
+
+    For jobs whose heavy per-row work (text parsing, tidying) runs before their first
+    shuffle; large inputs already have enough splits and pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``source_dir``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
