@@ -7,6 +7,7 @@ the folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,15 @@ def build_session(app_name: str = "starmart", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, as configured for the session.
 
-    Raises when none is configured: a job that must cut lineage or keep streaming
-    progress cannot fall back to a folder only one machine sees.
+    On a cluster it raises when none is configured: a job that must cut lineage or
+    keep streaming progress cannot fall back to a folder only one machine sees. A
+    local-mode session runs on one machine, so there a fresh temporary folder serves.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="starmart-checkpoints-")
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
