@@ -55,8 +55,13 @@ AUDIT_COLUMNS = ["lga", "school_name", "year", "source_file", "enrollment_total"
 
 
 def audit_sample(staged: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each staged row kept independently with probability ``fraction`` (Bernoulli)."""
-    return staged.select(*AUDIT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each staged row kept with probability ``fraction``, decided by a seeded hash of the row.
+
+    The decision depends only on the row's values and the seed, not on partitioning
+    or row order, so a recomputed task (or a rerun) draws exactly the same sample.
+    """
+    unit = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in staged.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return staged.where(unit < F.lit(float(fraction))).select(*AUDIT_COLUMNS)
 
 
 def name_fanout(dim_school: DataFrame, staged: DataFrame) -> DataFrame:

@@ -57,8 +57,10 @@ def test_sample_size_and_membership(spark, medium_dir):
     n = sample.count()
     assert abs(n - fraction * total) <= 4 * math.sqrt(total * fraction * (1 - fraction)) + 1
     assert sample.exceptAll(staged.select(*estimates.AUDIT_COLUMNS)).count() == 0
-    again = estimates.audit_sample(staged, fraction, seed=7)
+    again = estimates.audit_sample(staged.repartition(5), fraction, seed=7)
     assert sorted(map(repr, sample.collect())) == sorted(map(repr, again.collect()))
+    other = estimates.audit_sample(staged, fraction, seed=8)
+    assert sorted(map(repr, other.collect())) != sorted(map(repr, sample.collect()))
 
 
 @pytest.mark.parametrize("scale", ["small_dir", "odd_dir"])
