@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import packing, piece_counts, token_files, warc
+from starmart.llm import line_labels, packing, piece_counts, quality_model, token_files, warc
 from starmart.llm.digests import with_ids_crc32
 from starmart.llm.encoding import default_tokenizer
 from starmart.llm.tables import read
@@ -44,3 +44,15 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = token_files.read_tokens(spark, path).drop("n_tokens")
     return with_ids_crc32(stored, "tokens").select(
         "doc_id", "start", F.col("length").alias("n_tokens"), "ids_crc32")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document by n-gram regression, learnt from the labelled folds."""
+    docs = read(spark, sf_dir, "documents")
+    return quality_model.score_quality(docs, quality_model.train_quality(docs, read(spark, sf_dir, "labels")))
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Base counts of every document, and whether its lines are content enough to keep it."""
+    docs = read(spark, sf_dir, "documents")
+    return line_labels.apply_rules(docs, line_labels.train_field(docs, read(spark, sf_dir, "labels")))
