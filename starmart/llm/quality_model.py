@@ -84,15 +84,15 @@ class NgramFeatures:
         return found.astype(np.int32), np.bincount(inverse, np.concatenate(value), len(found)).astype(np.float32)
 
 
-def fit_weights(rows: list[tuple[np.ndarray, np.ndarray, int]], bits: int = WEIGHT_BITS,
+def fit_weights(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, l1: float = _L1,
                 epochs: int = _EPOCHS) -> tuple[np.ndarray, float]:
     """Follow-the-regularised-leader weights and bias for sparse rows (indexes, values, label)."""
-    z, n = np.zeros(1 << bits), np.zeros(1 << bits)
+    z, n = np.zeros(size), np.zeros(size)
     share = np.clip(np.mean([y for *_, y in rows]) if rows else 0.5, 0.01, 0.99)
     bias, bias_n = float(np.log(share / (1 - share))), 0.0
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return np.where(np.abs(z) <= _L1, 0.0, -(z - np.sign(z) * _L1) / ((_BETA + np.sqrt(n)) / _ALPHA + _L2))
+        return np.where(np.abs(z) <= l1, 0.0, -(z - np.sign(z) * l1) / ((_BETA + np.sqrt(n)) / _ALPHA + _L2))
 
     order = np.random.default_rng(7)
     for _ in range(epochs):
@@ -130,7 +130,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
         run, "doc_id long, label int, indexes binary, values binary").toArrow().sort_by("doc_id")
     return fit_weights([
         (np.frombuffer(i, np.int32), np.frombuffer(v, np.float32), y)
-        for y, i, v in zip(*(found[c].to_pylist() for c in ("label", "indexes", "values")), strict=True)])
+        for y, i, v in zip(*(found[c].to_pylist() for c in ("label", "indexes", "values")), strict=True)],
+        1 << WEIGHT_BITS)
 
 
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float = THRESHOLD) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import line_labels, packing, piece_counts, quality_model, token_files, warc
+from starmart.llm import line_labels, overlap_join, packing, piece_counts, quality_model, token_files, toxicity, warc
 from starmart.llm.digests import with_ids_crc32
 from starmart.llm.encoding import default_tokenizer
 from starmart.llm.tables import read
@@ -56,3 +56,16 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base counts of every document, and whether its lines are content enough to keep it."""
     docs = read(spark, sf_dir, "documents")
     return line_labels.apply_rules(docs, line_labels.train_field(docs, read(spark, sf_dir, "labels")))
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to: 90 % of three-word shingles in common."""
+    return overlap_join.near_copy_groups(read(spark, sf_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document after undoing disguised spellings, learnt from the labelled folds."""
+    docs = read(spark, sf_dir, "documents")
+    channel = toxicity.Channel(toxicity.count_characters(docs))
+    model = toxicity.train_toxicity(docs, read(spark, sf_dir, "labels"), channel)
+    return toxicity.score_toxicity(docs, channel, model)
