@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import line_labels, overlap_join, packing, piece_counts, quality_model, token_files, toxicity, warc
+from starmart.llm import decontaminate, licences, line_labels, overlap_join, packing, piece_counts, quality_model, token_files, toxicity, warc
 from starmart.llm.digests import with_ids_crc32
 from starmart.llm.encoding import default_tokenizer
 from starmart.llm.tables import read
@@ -69,3 +69,13 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     channel = toxicity.Channel(toxicity.count_characters(docs))
     model = toxicity.train_toxicity(docs, read(spark, sf_dir, "labels"), channel)
     return toxicity.score_toxicity(docs, channel, model)
+
+
+def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licences.scan_licences(read(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, with the place of the most similar passage."""
+    return decontaminate.find_items(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
