@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.labelled import training_sample
-from starmart.llm.tables import texts
+from starmart.llm.tables import filter_rows, texts
 from starmart.llm.words import _NGRAM, Words, mix, text_slices
 
 # Fewest words, and the largest percentage of words in repeated three-word windows.
@@ -229,33 +229,53 @@ def train_field(docs: DataFrame, labels: DataFrame, label: str = "quality",
     return fit_field(runs)
 
 
-def apply_rules(docs: DataFrame, field: LineField, min_words: int = MIN_WORDS,
-                max_repeated_percent: int = MAX_REPEATED_PERCENT, min_content: float = MIN_CONTENT) -> DataFrame:
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+@dataclass(frozen=True)
+class LineRules:
+    """The base rules and the field, with the limits a document must keep to."""
+
+    field: LineField
+    min_words: int = MIN_WORDS
+    max_repeated_percent: int = MAX_REPEATED_PERCENT
+    min_content: float = MIN_CONTENT
+
+    def judge(self, column: pa.Array) -> Iterator[tuple[int, TextLines, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per run of texts: first text, counts, which fail the base rules, which stay, content shares."""
+        for first, data, offsets in text_slices(column):
+            lines = TextLines(data, offsets)
+            scores = (lines.traits @ self.field.weights).tolist()
+            labels = []
+            for a, b in zip(lines.first_line[:-1].tolist(), lines.first_line[1:].tolist(), strict=True):
+                labels += self.field.decode(scores[a:b])
+            content = _sum_runs(np.array(labels, np.int64) * lines.line_words, lines.first_line)
+            share = content / np.maximum(lines.n_words, 1)
+            failed = (lines.n_words < self.min_words) | (
+                100 * lines.n_repeat_words > self.max_repeated_percent * lines.n_words)
+            yield first, lines, failed, ~failed & (share >= self.min_content), share
+
+
+def apply_rules(docs: DataFrame, rules: LineRules) -> DataFrame:
     """Counts and the verdict of every whole text, one row per document.
 
     A null, empty or wordless text has zero counts, no content and fails. Repeated rows
     are judged each; extra columns are ignored.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                lines = TextLines(data, offsets)
-                scores = (lines.traits @ field.weights).tolist()
-                labels = []
-                for a, b in zip(lines.first_line[:-1].tolist(), lines.first_line[1:].tolist(), strict=True):
-                    labels += field.decode(scores[a:b])
-                content = _sum_runs(np.array(labels, np.int64) * lines.line_words, lines.first_line)
-                share = content / np.maximum(lines.n_words, 1)
-                failed = (lines.n_words < min_words) | (
-                    100 * lines.n_repeat_words > max_repeated_percent * lines.n_words)
-                counts = [getattr(lines, name) for name in names]
+            for first, lines, failed, kept, share in rules.judge(batch.column(1)):
+                counts = [pa.array(getattr(lines, name).astype(np.int64)) for name in _COUNTS]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(offsets) - 1), *(pa.array(c.astype(np.int64)) for c in counts),
-                     pa.array(failed), pa.array(~failed & (share >= min_content)), pa.array(share)],
-                    names=["doc_id", *names, "base_failed", "kept", "content_share"])
+                    [batch.column(0).slice(first, len(kept)), *counts, pa.array(failed), pa.array(kept), pa.array(share)],
+                    names=["doc_id", *_COUNTS, "base_failed", "kept", "content_share"])
 
-    schema = ", ".join(["doc_id long", *(f"{n} long" for n in names),
+    schema = ", ".join(["doc_id long", *(f"{n} long" for n in _COUNTS),
                         "base_failed boolean, kept boolean, content_share double"])
     return texts(docs, docs["doc_id"].cast("long").alias("doc_id")).mapInArrow(run, schema)
+
+
+def keep_content(docs: DataFrame, rules: LineRules) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that the rules keep."""
+    return filter_rows(docs, lambda column: np.concatenate([kept for *_, kept, _ in rules.judge(column)]))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.labelled import held_out, training_sample
-from starmart.llm.tables import texts
+from starmart.llm.tables import filter_rows, texts
 from starmart.llm.words import _NGRAM, Words, mix, text_slices
 
 WEIGHT_BITS = 20
@@ -134,22 +134,28 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
         1 << WEIGHT_BITS)
 
 
+def _scores(column: pa.Array, model: tuple[np.ndarray, float]) -> np.ndarray:
+    odds = [NgramFeatures(data, offsets).scores(*model) for _, data, offsets in text_slices(column)]
+    return 1 / (1 + np.exp(-np.clip(np.concatenate(odds or [np.empty(0)]), -35, 35)))
+
+
 def score_quality(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float = THRESHOLD) -> DataFrame:
     """Score every whole text: doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on).
 
     A null, empty or wordless text gets the score of the bias alone. Repeated rows are
     scored each; extra columns are ignored.
     """
-    weights, bias = model
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(1)):
-                odds = np.clip(NgramFeatures(data, offsets).scores(weights, bias), -35, 35)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(odds)), pa.array(1 / (1 + np.exp(-odds)))],
-                    names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), model))],
+                                             names=["doc_id", "score"])
 
     scored = texts(docs, docs["doc_id"].cast("long").alias("doc_id")).mapInArrow(run, "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def keep_quality(docs: DataFrame, model: tuple[np.ndarray, float], threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that score ``threshold`` or more."""
+    return filter_rows(docs, lambda column: _scores(column, model) >= threshold)

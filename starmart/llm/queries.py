@@ -55,7 +55,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Base counts of every document, and whether its lines are content enough to keep it."""
     docs = read(spark, sf_dir, "documents")
-    return line_labels.apply_rules(docs, line_labels.train_field(docs, read(spark, sf_dir, "labels")))
+    field = line_labels.train_field(docs, read(spark, sf_dir, "labels"))
+    return line_labels.apply_rules(docs, line_labels.LineRules(field))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

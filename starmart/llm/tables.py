@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +43,15 @@ def broadcast_within(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES
 def texts(df: DataFrame, *columns: str, text: str = "text") -> DataFrame:
     """Only ``columns`` and the text, null texts as empty ones; other columns are left behind."""
     return df.select(*columns, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
+
+
+def filter_rows(df: DataFrame, keeps: Callable[[pa.Array], np.ndarray], text: str = "text") -> DataFrame:
+    """The rows of ``df`` for whose texts ``keeps`` is true; it gets a string column, nulls included."""
+    place = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(keeps(batch.column(place))))
+
+    return df.mapInArrow(run, df.schema)
