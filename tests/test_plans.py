@@ -29,3 +29,11 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
     plan = metrics.report_top_lgas(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<lga:string,enrollment_total:bigint>" in plan
     assert "source_file" not in plan and "school_name" not in plan
+
+
+def test_blocks_beyond_array_limits_are_cut_into_chunks(spark):
+    copies = 2 ** 31 + 5
+    chunks = metrics.in_chunks(spark.createDataFrame([(copies,), (1,)], "copies long"), "copies")
+    largest, total, rows = chunks.selectExpr("max(_n)", "sum(_n)", "count(*)").first()
+    assert total == copies + 1 and largest == metrics.COPY_CHUNK
+    assert rows == -(-copies // metrics.COPY_CHUNK) + 1
