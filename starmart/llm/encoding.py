@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Chunks remembered by one worker; when full, the memory starts over.
-REMEMBERED = 600_000
+# Words, and chunks of words, remembered by one worker; when full, that memory starts over.
+REMEMBERED = 1_000_000
 _LONGEST_REMEMBERED = 48
 
 # A word with the space before it; signs with the word behind them, as in 't; white
@@ -23,32 +24,76 @@ _LONGEST_REMEMBERED = 48
 _CHUNK = re.compile(r" ?[^\W_]+| ?(?:[^\s\w]|_)+[^\W_]*|\s+(?!\S)|\s+")
 # Separators that only one of the two libraries counts as white space.
 _RARE = re.compile("[\x1c-\x1f]")
+# A space that does not begin a word.
+_LOOSE_SPACE = re.compile(r" (?!\S)")
 
 
-class Encoder(dict):
+def _byte_letters() -> dict[int, str]:
+    """The visible character by which byte-level vocabularies write each byte."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return {byte: chr(byte if byte in visible else next(others)) for byte in range(256)}
+
+
+class _Chunks(dict):
     """Maps a chunk of text to its token ids, as little-endian unsigned 32-bit bytes."""
 
+    def __init__(self, tokenizer: Tokenizer, remembered: int):
+        super().__init__()
+        self._tokenizer, self._merge, self._remembered = tokenizer, tokenizer.model.tokenize, remembered
+        self._letters = _byte_letters()
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.removeprefix(" ").isalpha():
+            # One word is not cut further, so its bytes go straight to the merges.
+            if chunk.isascii():
+                letters = chunk.replace(" ", self._letters[32])
+            else:
+                letters = chunk.encode().decode("latin-1").translate(self._letters)
+            ids = [t.id for t in self._merge(letters)]
+        else:
+            ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
+        found = _as_bytes(ids)
+        if len(chunk) <= _LONGEST_REMEMBERED:
+            if len(self) >= self._remembered:
+                self.clear()
+            self[chunk] = found
+        return found
+
+    def join(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+
+
+class Encoder(dict):
+    """Encodes whole texts; maps what follows a space, up to the next one, to its token ids."""
+
     def __init__(self, path: str, remembered: int = REMEMBERED):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._remembered = remembered
+        self._chunks = _Chunks(self._tokenizer, remembered)
 
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._tokenizer.encode(chunk, add_special_tokens=False).ids
-        found = b"".join([i.to_bytes(4, "little") for i in ids])
-        if len(chunk) <= _LONGEST_REMEMBERED:
+    def __missing__(self, word: str) -> bytes:
+        found = self._chunks.join(" " + word)
+        if len(word) < _LONGEST_REMEMBERED:
             if len(self) >= self._remembered:
                 self.clear()
-            self[chunk] = found
+            self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, the same as the tokenizer gives for it in one piece."""
         if _RARE.search(text) or any(s in text for s in self._special):
-            return b"".join([i.to_bytes(4, "little")
-                             for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+            return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if _LOOSE_SPACE.search(text):
+            return self._chunks.join(text)
+        first, *words = text.split(" ")
+        return self._chunks.join(first) + b"".join(map(self.__getitem__, words))
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
