@@ -29,7 +29,7 @@ _EPOCHS = 30
 # Least share of toxic documents among those that hold a telling word.
 MIN_TOXIC_SHARE = 0.8
 # Tokens remembered by one worker; when full, the memory starts over.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 # What a digit or sign may stand for in a disguised word.
 READINGS = {
@@ -49,6 +49,9 @@ _symbol[[ord(c) for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = range(1, 27)
 _symbol[128:] = _OTHER
 
 _EDGE = ".,;:!?\"'()[]{}<>-_*#%&$|~`/\\"
+# Signs at the edge of a word that never stand for a letter.
+_PUNCTUATION = "".join(c for c in _EDGE if c not in READINGS)
+_LONG_RUN = re.compile(r"(.)\1\1", re.S)
 _SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+*€£])(?:[ .\-_*]{1,2}(?:[^\W_]|[@$!|+*€£])(?![^\s.\-_*])){3,}")
 _RUNS = re.compile(r"(.)\1*", re.S)
 _SHORTEST_BEGINNING, _LONGEST_BEGINNING = 4, 8
@@ -142,10 +145,14 @@ class Restored(dict):
         self._channel, self._weigh, self._remembered = channel, weigh, remembered
 
     def __missing__(self, token: str):
-        plain = token.strip(_EDGE)
-        words = {plain} if plain else set()
-        if any(c.isalpha() for c in token) and (not plain.isalpha() or plain != token or _long_run(plain)):
-            words.update(self._channel.restore(token).split())
+        plain = token.strip(_PUNCTUATION)
+        if plain.isalpha() and not _LONG_RUN.search(plain):
+            words = {plain}  # nothing in it has a second reading
+        else:
+            plain = plain.strip(_EDGE)
+            words = {plain} if plain else set()
+            if any(c.isalpha() for c in token):
+                words.update(self._channel.restore(token).split())
         found = self._weigh(words)
         if len(self) >= self._remembered:
             self.clear()
@@ -162,10 +169,6 @@ class Restored(dict):
         return found
 
 
-def _long_run(word: str) -> bool:
-    return any(len(run[0]) > 2 for run in _RUNS.finditer(word))
-
-
 def _all_features(words: set[str]) -> frozenset[str]:
     return frozenset(f for word in words for f in features(word))
 
