@@ -1,10 +1,9 @@
 """Cheap estimates at scale, the audit sample, and the name fan-out diagnostic.
 
-``approx_distinct_schools`` uses HyperLogLog++ sketches (``approx_count_distinct``),
-merged partially per partition, so no group's names are gathered in one place. Small
-groups must be exact, so groups whose estimate is below a threshold are recounted
-exactly from their distinct names; that recount touches at most a bounded number of
-names per group. ``approx_ratio_quantiles`` uses Spark's mergeable quantile sketch
+``approx_distinct_schools`` uses theta sketches, merged partially per partition, so no
+group's names are gathered in one place. A sketch holds up to 2^14 names and is exact
+until it is full, so small groups are counted exactly in the same single pass.
+``approx_ratio_quantiles`` uses Spark's mergeable quantile sketch
 (``percentile_approx``) whose rank error is n / accuracy.
 """
 
@@ -15,13 +14,10 @@ from pyspark.sql import functions as F
 
 from starmart.plans.education import EducationMart, stage_returns
 from starmart.plans.returns import current_from_landing
-from starmart.sources.landing import education_raw
+from starmart.sources.landing import EDUCATION_COLUMNS, education_raw
 
-# Relative standard deviation of the distinct-count sketch: 1%, so the 5% bound is
-# five standard deviations away.
-DISTINCT_RSD = 0.01
-# Groups estimated below this many names are counted exactly.
-EXACT_BELOW = 400
+# Logarithm of the names a sketch holds: its standard error beyond them is below 1%.
+SKETCH_SIZE_LOG2 = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,15 +25,8 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_schools(staged: DataFrame) -> DataFrame:
     """Estimated distinct school names per LGA and year; exact for small groups."""
     rows = staged.where(F.col("lga").isNotNull() & F.col("year").isNotNull())
-    est = rows.groupBy("lga", "year").agg(
-        F.approx_count_distinct("school_name", DISTINCT_RSD).alias("_estimate"))
-    small = est.where(F.col("_estimate") < EXACT_BELOW).select("lga", "year")
-    exact = (rows.where(F.col("school_name").isNotNull()).join(small, ["lga", "year"], "left_semi")
-             .select("lga", "year", "school_name").distinct()
-             .groupBy("lga", "year").agg(F.count(F.lit(1)).alias("_exact")))
-    return (est.join(exact, ["lga", "year"], "left")
-            .select("lga", "year", F.when(F.col("_estimate") < EXACT_BELOW, F.coalesce("_exact", F.lit(0)))
-                    .otherwise(F.col("_estimate")).cast("long").alias("schools_estimate")))
+    return rows.groupBy("lga", "year").agg(F.coalesce(
+        F.theta_sketch_estimate(F.theta_sketch_agg("school_name", SKETCH_SIZE_LOG2)), F.lit(0)).alias("schools_estimate"))
 
 
 def approx_ratio_quantiles(current: DataFrame) -> DataFrame:
@@ -54,14 +43,16 @@ AUDIT_COLUMNS = ["lga", "school_name", "year", "source_file", "enrollment_total"
                  "student_teacher_ratio"]
 
 
-def audit_sample(staged: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
-    """Each staged row kept with probability ``fraction``, decided by a seeded hash of the row.
+def audit_sample(raw: DataFrame, fraction: float = 0.01, seed: int = 20240101) -> DataFrame:
+    """Staged rows, each kept with probability ``fraction`` by a seeded hash of its landing row.
 
-    The decision depends only on the row's values and the seed, not on partitioning
-    or row order, so a recomputed task (or a rerun) draws exactly the same sample.
+    Landing rows that only become equal when tidied are drawn independently, while exact
+    repeats, which staging removes, share one draw. Partitioning and row order play no
+    part, so a recomputed task (or a rerun) draws exactly the same sample.
     """
-    unit = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in staged.columns]), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return staged.where(unit < F.lit(float(fraction))).select(*AUDIT_COLUMNS)
+    landed = [F.col(c) for c in EDUCATION_COLUMNS]
+    unit = F.pmod(F.xxhash64(F.lit(seed), *landed), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return stage_returns(raw.where(unit < F.lit(float(fraction)))).select(*AUDIT_COLUMNS)
 
 
 def name_fanout(dim_school: DataFrame, staged: DataFrame) -> DataFrame:
@@ -88,7 +79,7 @@ def approx_ratio_quantiles_by_lga(spark: SparkSession, source_dir: str) -> DataF
 def sampled_return_audit(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                          seed: int = 20240101) -> DataFrame:
     """A random sample of staged returns for field audit."""
-    return audit_sample(stage_returns(education_raw(spark, source_dir)), fraction, seed)
+    return audit_sample(education_raw(spark, source_dir), fraction, seed)
 
 
 def fanout_school_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_result
 from starmart.plans import estimates
@@ -50,19 +51,30 @@ def test_ratio_quantile_estimates_within_rank_error(spark, request, scale):
 
 
 def test_sample_size_and_membership(spark, medium_dir):
-    staged = estimates.stage_returns(estimates.education_raw(spark, medium_dir))
+    raw = estimates.education_raw(spark, medium_dir)
+    staged = estimates.stage_returns(raw)
     total = staged.count()
     fraction = 0.05
-    sample = estimates.audit_sample(staged, fraction, seed=7)
+    sample = estimates.audit_sample(raw, fraction, seed=7)
     n = sample.count()
     assert abs(n - fraction * total) <= 4 * math.sqrt(total * fraction * (1 - fraction)) + 1
     assert sample.exceptAll(staged.select(*estimates.AUDIT_COLUMNS)).count() == 0
-    again = estimates.audit_sample(staged.repartition(5), fraction, seed=7)
+    again = estimates.audit_sample(raw.repartition(5), fraction, seed=7)
     assert sorted(map(repr, sample.collect())) == sorted(map(repr, again.collect()))
-    other = estimates.audit_sample(staged, fraction, seed=8)
+    other = estimates.audit_sample(raw, fraction, seed=8)
     assert sorted(map(repr, other.collect())) != sorted(map(repr, sample.collect()))
 
 
+def test_sample_splits_rows_that_tidying_makes_equal(spark, small_dir):
+    row = estimates.education_raw(spark, small_dir).limit(1)
+    padded = row.crossJoin(spark.range(400)).withColumn(
+        "school_name", F.concat(F.lit("Hill School"), F.repeat(F.lit(" "), F.col("id").cast("int")))).drop("id")
+    assert estimates.stage_returns(padded).distinct().count() == 1
+    assert 120 < estimates.audit_sample(padded, 0.5, seed=7).count() < 280
+    assert estimates.audit_sample(padded.unionAll(padded), 0.5, seed=7).count() == \
+        estimates.audit_sample(padded, 0.5, seed=7).count()
+
+
 @pytest.mark.parametrize("scale", ["small_dir", "odd_dir"])
 def test_fanout_names_match_reference_sql(spark, request, scale):
     source = request.getfixturevalue(scale)
