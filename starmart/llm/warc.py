@@ -4,7 +4,8 @@ Archives are written by Spark's own writer, so they land on any file system and
 lost executors. Every record is a gzip member of its own; members are separated by an
 empty member, which readers skip. The reader checks each member, its header and its
 payload digest. After a failed check it searches for the next member or version line,
-goes on from there and reports the bytes it left out.
+goes on from there and reports the bytes it left out. Complete records of a broken member
+are kept.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ _FIRST_ROW_BYTES = 96
 
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
+# Compressed bytes read at a time.
+_STEP = 1 << 16
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _PAGE_URN = "urn:page:"
 _UNSAFE_URI = re.compile(r"[\x00-\x20\x7f]")
@@ -158,38 +161,81 @@ def _records(data: bytes) -> Iterator[Found]:
         at = after
 
 
+def _inflate(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """Content of the gzip member at ``at``, where it ends or breaks, and what is wrong with it."""
+    member, parts, fed = zlib.decompressobj(31), [], at
+    try:
+        while not member.eof and fed < len(data):
+            parts.append(member.decompress(data[fed:fed + _STEP]))
+            fed = min(len(data), fed + _STEP)
+    except zlib.error as error:
+        # The failed call returned nothing: go through its bytes singly, up to the break.
+        member = zlib.decompressobj(31)
+        for start in range(at, fed, _STEP):
+            member.decompress(data[start:start + _STEP])
+        try:
+            while True:
+                parts.append(member.decompress(data[fed:fed + 1]))
+                fed += 1
+        except zlib.error:
+            return b"".join(parts), fed, str(error)
+    return b"".join(parts), fed - len(member.unused_data), None if member.eof else "member is cut off"
+
+
+def _of_broken_member(content: bytes, problem: str) -> Iterator[Found]:
+    """Complete records in what a broken member still gave.
+
+    Damage may show only after wrong bytes were given out, so a record that no digest
+    confirms carries the problem.
+    """
+    for found in _records(content):
+        if found.problem is None:
+            sound = found.digest and found.record_type != "revisit"
+            yield found if sound else found._replace(problem=f"not confirmed: {problem}")
+
+
 def salvage(data: bytes) -> Iterator[Found]:
     """Every record that can be read from an archive file, compressed or not, and every gap.
 
-    Positions and lengths are those in the file. Records and gaps together cover it.
+    Each position is judged on its own: a record starts with a version line or lies in a
+    gzip member. Positions and lengths are those in the file; records of one member share
+    its own. Records and gaps together cover the file, but for empty members.
     """
-    if not data.startswith(_MEMBER) and _VERSION in data[:1 << 16] and _MEMBER not in data[:1 << 16]:
-        yield from _records(data)
-        return
+    marks = {_VERSION: -1, _MEMBER: -1}
+
+    def following(start: int) -> int:
+        for mark, place in marks.items():
+            if place < start:
+                found = data.find(mark, start)
+                marks[mark] = len(data) if found < 0 else found
+        return min(marks.values())
+
     at, gap, problem = 0, None, ""
     while at < len(data):
-        member = zlib.decompressobj(31)
-        try:
-            content = member.decompress(data[at:at + (1 << 16)])
-            fed = min(len(data), at + (1 << 16))
-            parts = [content]
-            while not member.eof and fed < len(data):
-                parts.append(member.decompress(data[fed:fed + (1 << 20)]))
-                fed = min(len(data), fed + (1 << 20))
-            if not member.eof:
-                raise zlib.error("member is cut off")
-        except zlib.error as error:
+        wrong, resume, records = "no version line", at + 1, iter(())
+        if data.startswith(_VERSION, at):
+            end, fields = _parse(data, at)
+            wrong = fields if isinstance(fields, str) else None
+            if wrong is None:
+                records = iter([Found(at, end - at, None, **fields)])
+        elif data.startswith(_MEMBER, at):
+            content, end, wrong = _inflate(data, at)
+            if wrong:
+                for found in _of_broken_member(content, wrong):
+                    yield found._replace(position=at, length=end - at)
+            elif content and _VERSION not in content:
+                wrong, resume = "member without records", end
+            else:
+                records = (found._replace(position=at, length=end - at) for found in _records(content))
+        if wrong:
             if gap is None:
-                gap, problem = at, str(error)
-            after = data.find(_MEMBER, at + 1)
-            at = len(data) if after < 0 else after
+                gap, problem = at, wrong
+            at = following(resume)
             continue
         if gap is not None:
             yield Found(gap, at - gap, problem)
             gap = None
-        end = fed - len(member.unused_data)
-        for found in _records(b"".join(parts)):
-            yield found._replace(position=at, length=end - at)
+        yield from records
         at = end
     if gap is not None:
         yield Found(gap, len(data) - gap, problem)
