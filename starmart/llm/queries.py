@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontaminate, licences, line_labels, overlap_join, packing, piece_counts, quality_model, token_files, toxicity, warc
+from starmart.llm import (decontaminate, licences, line_labels, mixing, overlap_join, packing, piece_counts, quality_model,
+                          token_files, toxicity, warc)
 from starmart.llm.digests import with_ids_crc32
 from starmart.llm.encoding import default_tokenizer
 from starmart.llm.tables import read
@@ -80,3 +81,10 @@ def licence_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, with the place of the most similar passage."""
     return decontaminate.find_items(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 5, 2 and 1 by turns, takes from every document."""
+    docs = read(spark, sf_dir, "documents")
+    return mixing.mix(docs, mixing.cycled_weights(docs, (5, 2, 1))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
