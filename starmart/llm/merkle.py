@@ -113,7 +113,9 @@ def manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, source: str = "sou
     """
     rows = docs.select(F.col(source).alias("source"), F.col(key).alias("key"), leaf(*fields).alias("digest"),
                        F.struct(F.lit(0).alias("_"), *[c.alias(name) for name, c in (keep or {}).items()]).alias("kept"))
-    numbered = number_rows(rows, [F.asc_nulls_first("source"), F.asc_nulls_first("key"), F.asc("digest")], "number", start=0)
+    # Stored first, since ranges are drawn from a reading of their own: texts are hashed once.
+    numbered = number_rows(stored(rows, "leaves"), [F.asc_nulls_first("source"), F.asc_nulls_first("key"), F.asc("digest")],
+                           "number", start=0)
     sources = numbered.groupBy("source").agg(F.min("number").alias("first"), F.count("*").alias("size"))
     sources = stored(number_rows(sources, [F.asc("first")], "tree", start=0), "sources")
     count, largest = sources.agg(F.count("*"), F.max("size")).first()
