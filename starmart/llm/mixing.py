@@ -74,7 +74,9 @@ def mix(docs: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, seed:
     """
     rows = docs.select(F.col(source).alias("source"), F.col(key).alias("key"), n_words(text).alias("size"),
                        F.struct(F.lit(0).alias("_"), *keep).alias("kept"))
-    ranked = number_rows(rows, [F.asc_nulls_last("source"), F.asc("size"), F.asc_nulls_last("key")], "number", start=0)
+    # Stored first, since ranges are drawn from a reading of their own: words are counted once.
+    ranked = number_rows(stored(rows, "sizes"), [F.asc_nulls_last("source"), F.asc("size"), F.asc_nulls_last("key")],
+                         "number", start=0)
     weighted = weights.where("weight > 0").select(F.col("source").alias("name"), "weight")
     sources = ranked.groupBy("source").agg(F.min("number").alias("first"), F.sum("size").alias("source_size"))
     sources = stored(sources.join(weighted, F.col("source").eqNullSafe(F.col("name")), "left").select(
