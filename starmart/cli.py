@@ -4,6 +4,7 @@
     python -m starmart.cli run ratio_by_lga --source /data/landing --out /data/reports/ratio_by_lga
     python -m starmart.cli build-education --source /data/landing --warehouse /data/warehouse/education
     python -m starmart.cli build-metrics --source /data/landing --warehouse /data/warehouse/metrics
+    python -m starmart.cli build-monthly --source /data/landing --warehouse /data/warehouse/monthly --month 2024-03
 
 ``--source`` is a folder holding ``education_raw.parquet``, ``education_uploads.parquet``,
 ``health_raw.parquet`` and ``revenue_raw.parquet``. Jobs that checkpoint need
@@ -14,8 +15,8 @@ from __future__ import annotations
 
 import argparse
 
-from starmart.plans import (analytics, dashboard, education, estimates, metrics, modelling, returns, services,
-                            warehouse)
+from starmart.plans import (analytics, dashboard, education, estimates, metrics, modelling, monthly, reconciliation,
+                            returns, services, warehouse)
 from starmart.session import build_session
 from starmart.sources import uploads
 from starmart.sources.landing import education_raw, education_uploads
@@ -84,6 +85,8 @@ JOBS = {
     "teacher_count_imputation": modelling.teacher_count_imputation,
     "anomalous_return_detection": modelling.anomalous_return_detection,
     "lga_profile_clustering": modelling.lga_profile_clustering,
+    "mart_reconciliation": reconciliation.mart_reconciliation,
+    "monthly_metrics_mart": monthly.monthly_metrics_mart,
     "stream_upload_ingest": streams.stream_upload_ingest,
     "stream_landing_to_staging": streams.stream_landing_to_staging,
     "stream_current_returns": streams.stream_current_returns,
@@ -102,10 +105,12 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--source", required=True)
     run.add_argument("--out", help="write the result here as Parquet; print 20 rows when omitted")
-    for name in ("build-education", "build-metrics"):
+    for name in ("build-education", "build-metrics", "build-monthly"):
         b = sub.add_parser(name)
         b.add_argument("--source", required=True)
         b.add_argument("--warehouse", required=True)
+        if name == "build-monthly":
+            b.add_argument("--month", help="load only this month again, such as 2024-03")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -126,6 +131,12 @@ def main(argv: list[str] | None = None) -> None:
         wh.ingest(education_uploads(spark, args.source))
         wh.rebuild()
         wh.row_counts().show(truncate=False)
+    elif args.command == "build-monthly":
+        wh = monthly.MonthlyWarehouse(spark, args.warehouse, args.source)
+        if args.month:
+            wh.reload(args.month)
+        else:
+            wh.build()
     else:
         wh = warehouse.MetricsWarehouse(spark, args.warehouse)
         wh.build(metrics.landed_sources(spark, args.source))

@@ -66,3 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_name(purpose: str) -> str:
+    """A fresh, unique prefix for the tables that one run of a job names."""
+    return f"starmart_{purpose}_{uuid.uuid4().hex[:12]}"
