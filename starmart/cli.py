@@ -109,6 +109,8 @@ def main(argv: list[str] | None = None) -> None:
         b = sub.add_parser(name)
         b.add_argument("--source", required=True)
         b.add_argument("--warehouse", required=True)
+        if name == "build-education":
+            b.add_argument("--delivery", help="a folder of CSV files to land as well")
         if name == "build-monthly":
             b.add_argument("--month", help="load only this month again, such as 2024-03")
     args = parser.parse_args(argv)
@@ -129,6 +131,8 @@ def main(argv: list[str] | None = None) -> None:
         if not wh.has_landing():
             wh.seed_landing(education_raw(spark, args.source))
         wh.ingest(education_uploads(spark, args.source))
+        if args.delivery:
+            wh.ingest_folder(args.delivery)
         wh.rebuild()
         wh.row_counts().show(truncate=False)
     elif args.command == "build-monthly":
