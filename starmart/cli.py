@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import argparse
 
-from starmart.plans import (analytics, dashboard, education, estimates, metrics, modelling, monthly, reconciliation,
-                            returns, services, warehouse)
+from starmart.plans import (allocation, analytics, budget, dashboard, education, estimates, metrics, modelling, monthly,
+                            reconciliation, restatements, returns, services, warehouse)
 from starmart.session import build_session
 from starmart.sources import uploads
 from starmart.sources.landing import education_raw, education_uploads
@@ -86,6 +86,9 @@ JOBS = {
     "anomalous_return_detection": modelling.anomalous_return_detection,
     "lga_profile_clustering": modelling.lga_profile_clustering,
     "mart_reconciliation": reconciliation.mart_reconciliation,
+    "restated_lga_figures": restatements.restated_lga_figures,
+    "teacher_allocation": allocation.teacher_allocation,
+    "revenue_budget_forecast": budget.revenue_budget_forecast,
     "monthly_metrics_mart": monthly.monthly_metrics_mart,
     "stream_upload_ingest": streams.stream_upload_ingest,
     "stream_landing_to_staging": streams.stream_landing_to_staging,

@@ -10,6 +10,8 @@ bounded by the distinct ratios of an LGA rather than its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,12 +34,13 @@ def _lga_years(current: DataFrame) -> DataFrame:
     return current.where(F.col("lga").isNotNull() & F.col("year").isNotNull())
 
 
-def lga_year_summary(current: DataFrame) -> DataFrame:
-    """Schools, pupils, teachers and ratios of totals per LGA and year."""
+def lga_year_summary(current: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Schools, pupils, teachers and ratios of totals per LGA and year, and per value of the columns ``within``."""
+    keys = [*within, *LGA_YEAR]
     pupils_teachers = _both("enrollment_total", "teachers_total")
     female_pupils = _both("enrollment_female", "enrollment_total")
     female_teachers = _both("teachers_female", "teachers_total")
-    agg = _lga_years(current).groupBy(*LGA_YEAR).agg(
+    agg = _lga_years(current).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("schools"),
         F.sum("enrollment_total").alias("pupils"),
         F.sum("enrollment_female").alias("female_pupils"),
@@ -52,7 +55,7 @@ def lga_year_summary(current: DataFrame) -> DataFrame:
         _sum_where("teachers_total", female_teachers).alias("_ftt"),
     )
     return agg.select(
-        *LGA_YEAR, "schools", "pupils", "female_pupils", "teachers", "female_teachers", "classrooms",
+        *keys, "schools", "pupils", "female_pupils", "teachers", "female_teachers", "classrooms",
         safe_ratio(F.col("_p"), F.col("_t")).alias("pupil_teacher_ratio"),
         (F.lit(100.0) * safe_ratio(F.col("_fp"), F.col("_fpt"))).alias("female_pupil_pct"),
         (F.lit(100.0) * safe_ratio(F.col("_ft"), F.col("_ftt"))).alias("female_teacher_pct"),

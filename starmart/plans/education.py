@@ -4,7 +4,9 @@ Each step is a pure DataFrame -> DataFrame function; the functions taking
 ``(spark, source_dir)`` run a step over the landing tables stored in ``source_dir``.
 
 Scale notes. Staging deduplicates on all 14 landing columns (one shuffle, hashed on
-every column, so a hot LGA does not skew it). Dimension keys come from
+every column, so a hot LGA does not skew it). The dimensions need no staging: they start from
+the distinct landed values of their own columns, and the fact stages only the years it
+holds, so both the columns and the years are pruned at the scan. Dimension keys come from
 ``operators.keys.number_rows``, which never funnels rows into one task. The fact
 joins staged rows to the school dimension on the name alone, a fan-out kept on
 purpose: a name shared by k dimension rows yields k fact rows. The year dimension is
@@ -21,7 +23,6 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import staged_percent, staged_ratio
 from starmart.functions.text import strip, title_case
 from starmart.operators.keys import number_rows
-from starmart.session import checkpoint_root
 from starmart.sources.landing import EDUCATION_COLUMNS, education_raw
 
 KPI_COLUMNS = ["student_teacher_ratio", "female_enrollment_pct", "female_teacher_pct"]
@@ -36,13 +37,9 @@ DEFAULT_YEARS = (2024,)
 
 
 def tidy_returns(df: DataFrame) -> DataFrame:
-    """Strip the four text columns and title-case the LGA name."""
-    return df.withColumns({
-        "lga": title_case(strip("lga")),
-        "school_name": strip("school_name"),
-        "school_type": strip("school_type"),
-        "ownership": strip("ownership"),
-    })
+    """Strip the text columns that ``df`` has and title-case the LGA name."""
+    tidy = {"lga": title_case(strip("lga")), **{c: strip(c) for c in ("school_name", "school_type", "ownership")}}
+    return df.withColumns({c: value for c, value in tidy.items() if c in df.columns})
 
 
 def add_kpis(df: DataFrame) -> DataFrame:
@@ -119,12 +116,16 @@ def flatten_star(fact: DataFrame, dim_school: DataFrame, dim_lga: DataFrame) ->
 
 
 class EducationMart:
-    """The education star built lazily from one landing table, each part built once."""
+    """The education star built lazily from one landing table, each part built once.
+
+    Where staging is stored already, pass it as ``staged`` to build on it.
+    """
 
     def __init__(self, raw: DataFrame, years: Iterable[int] = DEFAULT_YEARS, staged: DataFrame | None = None):
         self.raw = raw
         self.years = tuple(years)
-        self._parts: dict[str, DataFrame] = {} if staged is None else {"staged": staged, "stored_staged": staged}
+        self._stored = staged
+        self._parts: dict[str, DataFrame] = {}
 
     def _get(self, name: str, make) -> DataFrame:
         if name not in self._parts:
@@ -133,27 +134,27 @@ class EducationMart:
 
     @property
     def staged(self) -> DataFrame:
-        return self._get("staged", lambda: stage_returns(self.raw))
+        return self._stored if self._stored is not None else stage_returns(self.raw)
 
     @property
-    def stored_staged(self) -> DataFrame:
-        """Staging written once to the checkpoint folder, shared by dimensions and fact.
+    def staged_years(self) -> DataFrame:
+        """Staging of the fact's years only."""
+        chosen = F.col("year").isin([int(y) for y in self.years])
+        return self._stored.where(chosen) if self._stored is not None else stage_returns(self.raw.where(chosen))
 
-        Keys and facts read staging several times; storing it once avoids repeating
-        the deduplication shuffle for each of them.
-        """
-        def store():
-            checkpoint_root(self.raw.sparkSession)
-            return self.staged.checkpoint(eager=True)
-        return self._get("stored_staged", store)
+    def _values(self, *columns: str) -> DataFrame:
+        """Distinct tidied values of some columns."""
+        if self._stored is not None:
+            return self._stored.select(*columns)
+        return tidy_returns(self.raw.select(*columns).distinct())
 
     @property
     def dim_lga(self) -> DataFrame:
-        return self._get("dim_lga", lambda: lga_dimension(self.stored_staged))
+        return self._get("dim_lga", lambda: lga_dimension(self._values("lga")))
 
     @property
     def dim_school(self) -> DataFrame:
-        return self._get("dim_school", lambda: school_dimension(self.stored_staged))
+        return self._get("dim_school", lambda: school_dimension(self._values("school_name", "school_type", "ownership", "lga")))
 
     @property
     def dim_date(self) -> DataFrame:
@@ -161,7 +162,7 @@ class EducationMart:
 
     @property
     def fact(self) -> DataFrame:
-        return self._get("fact", lambda: build_fact(self.stored_staged, self.dim_school, self.dim_lga, self.dim_date))
+        return self._get("fact", lambda: build_fact(self.staged_years, self.dim_school, self.dim_lga, self.dim_date))
 
     @property
     def view(self) -> DataFrame:

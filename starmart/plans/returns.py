@@ -31,6 +31,11 @@ def _keyed(df: DataFrame, key: list[str]) -> DataFrame:
     return df.where(cond)
 
 
+def keyed_returns(staged: DataFrame) -> DataFrame:
+    """Staged returns whose LGA, school and year are all known."""
+    return _keyed(staged, RETURN_KEY)
+
+
 def current_returns(staged: DataFrame) -> DataFrame:
     """Per school-year key, the distinct rows of its latest load."""
     keyed = _keyed(staged, RETURN_KEY)

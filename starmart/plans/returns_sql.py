@@ -256,3 +256,24 @@ SELECT lga, year, pupils, teachers, CAST(ceil(pupils / 40) AS BIGINT) AS teacher
   CAST(greatest(CAST(ceil(pupils / 40) AS BIGINT) - teachers, 0) AS BIGINT) AS teacher_gap, schools_over
 FROM a
 """
+
+# The summary of the returns current at each snapshot.
+_STANDING = f"""
+WITH s AS ({STAGED_RETURNS_SQL}),
+snapshots AS (SELECT make_timestamptz(y, 7, 1, 0, 0, 0, 'UTC') AS snapshot FROM range(2019, 2027) AS t(y)),
+k AS (SELECT snapshot, s.*, max(loaded_at) OVER (PARTITION BY snapshot, lga, school_name, year) AS latest
+      FROM s JOIN snapshots ON loaded_at < snapshot
+      WHERE lga IS NOT NULL AND school_name IS NOT NULL AND year IS NOT NULL),
+c AS (SELECT DISTINCT * FROM k WHERE loaded_at = latest),
+a AS (SELECT snapshot, lga, year, count(*) AS schools, sum(enrollment_total) AS pupils, sum(teachers_total) AS teachers,
+        sum(enrollment_total) FILTER (WHERE teachers_total IS NOT NULL) AS p,
+        sum(teachers_total) FILTER (WHERE enrollment_total IS NOT NULL) AS t
+      FROM c GROUP BY snapshot, lga, year)
+"""
+
+RESTATED_LGA_FIGURES_SQL = _STANDING + """
+SELECT a.snapshot, a.lga, a.year, a.schools, CAST(a.pupils AS BIGINT) AS pupils, CAST(a.teachers AS BIGINT) AS teachers,
+  CASE WHEN a.t <> 0 THEN a.p::DOUBLE / a.t::DOUBLE END AS pupil_teacher_ratio,
+  CAST(a.pupils - b.pupils AS BIGINT) AS pupils_restated
+FROM a LEFT JOIN a AS b ON b.lga = a.lga AND b.year = a.year AND b.snapshot = a.snapshot - INTERVAL 1 YEAR
+"""

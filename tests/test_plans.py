@@ -22,7 +22,10 @@ def _plan(df) -> str:
 def test_no_python_evaluation_and_no_single_partition_window(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert "SinglePartition" not in plan or "Window" not in plan.split("SinglePartition")[0].splitlines()[-1]
+    # Only the counts of numbered partitions, one row each, may be summed up by a single task.
+    lines = plan.splitlines()
+    assert all("_pid" in lines[k] for k in range(len(lines)) if "Window" in lines[k]
+               and any("SinglePartition" in below for below in lines[k + 1:k + 4]))
 
 
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
@@ -31,6 +34,12 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
     assert "source_file" not in plan and "school_name" not in plan
 
 
+def test_the_education_fact_reads_only_its_years(spark, small_dir):
+    plan = _plan(education.education_fact(spark, small_dir, years=[2022, 2024]))
+    scans = [line for line in plan.splitlines() if "education_raw" in line]
+    assert scans and all("In(year, [2022,2024])" in line for line in scans)
+
+
 def test_blocks_beyond_array_limits_are_cut_into_chunks(spark):
     copies = 2 ** 31 + 5
     chunks = metrics.in_chunks(spark.createDataFrame([(copies,), (1,)], "copies long"), "copies")
