@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import staged_percent, staged_ratio
@@ -51,14 +51,16 @@ def add_kpis(df: DataFrame) -> DataFrame:
     })
 
 
-def stage_returns(raw: DataFrame) -> DataFrame:
+def stage_returns(raw: DataFrame, landed: Observation | None = None) -> DataFrame:
     """Staging rows: exact landing repeats removed first, then text tidied and KPIs added.
 
     Deduplication runs before tidying, so rows that only become equal after tidying
-    (padding, LGA case) are all kept.
+    (padding, LGA case) are all kept. ``landed`` observes the rows before deduplication.
     """
-    deduped = raw.select(*EDUCATION_COLUMNS).dropDuplicates()
-    return add_kpis(tidy_returns(deduped)).select(*STAGED_COLUMNS)
+    rows = raw.select(*EDUCATION_COLUMNS)
+    if landed is not None:
+        rows = rows.observe(landed, F.count(F.lit(1)).alias("rows"))
+    return add_kpis(tidy_returns(rows.dropDuplicates())).select(*STAGED_COLUMNS)
 
 
 def lga_dimension(staged: DataFrame) -> DataFrame:

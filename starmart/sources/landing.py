@@ -39,9 +39,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def table_path(source_dir: str, name: str) -> str:
+    """Where the landing table ``name`` lies under ``source_dir``."""
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``source_dir``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(source_dir, name))
 
 
 def education_raw(spark: SparkSession, source_dir: str) -> DataFrame:

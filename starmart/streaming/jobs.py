@@ -9,12 +9,12 @@ checkpoint folder, and writes to a sink that tolerates a replayed micro-batch:
 * ``landing_to_staging``: exact repeats are dropped with streaming deduplication
   over all 14 landing columns. No watermark is set, because a repeat or a late file
   may arrive any time later; the state store keeps the seen rows.
-* ``current_returns``: each micro-batch is merged into a current table partitioned
-  by a hash bucket of the (lga, school_name, year) key. Merging is idempotent, so a
-  replayed batch changes nothing.
+* ``current_returns``: each micro-batch is reduced to its current returns and added as
+  files of its own. From time to time all of them are merged into a new base, which
+  counts once it is recorded; nothing that readers use is changed or removed.
 * ``returns_per_lga_year`` and ``load_volume_by_day``: stateful aggregations in
-  complete mode (groups are LGA-years or days, a bounded number), their result
-  replaced on every trigger. Distinct files are counted from a set kept per group.
+  complete mode, their result replaced on every trigger. The state holds one row per
+  group and file, from which files are counted.
 
 Jobs run with ``availableNow`` triggers in the ``(spark, source_dir)`` entry points
 (process what has arrived, then stop); a long-running deployment uses a processing
@@ -23,6 +23,8 @@ time trigger on the same builders.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,13 +32,16 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.text import strip, title_case
 from starmart.plans.education import STAGED_COLUMNS, add_kpis, tidy_returns
 from starmart.plans.returns import current_returns as reduce_current
+from starmart.plans.returns import merge_current
 from starmart.session import scratch_path
 from starmart.sources.paths import path_exists
 from starmart.sources.landing import EDUCATION_COLUMNS, EDUCATION_SCHEMA
 from starmart.sources.uploads import landed_rows, parse_lines, quarantined_lines
 
 UPLOAD_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
-CURRENT_BUCKETS = 64
+STAGED_SCHEMA = f"{EDUCATION_SCHEMA}, student_teacher_ratio DOUBLE, female_enrollment_pct DOUBLE, female_teacher_pct DOUBLE"
+# Micro-batches between two merges of the current returns.
+COMPACT_EVERY = 20
 
 
 def read_stream(spark: SparkSession, folder: str, schema: str, pattern: str | None = None,
@@ -80,39 +85,46 @@ def landing_to_staging(landed: DataFrame, staging_path: str, checkpoint: str, on
     return _trigger(writer, once).start()
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("lga", "school_name", "year"), F.lit(buckets)).cast("int")
+def _parts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The recorded base of a table of current returns and what was added since; either may be empty."""
+    def read(folder: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+
+    last = read(f"{path}/bases", "batch_id BIGINT").agg(F.max("batch_id")).first()[0]
+    added = read(f"{path}/added", f"{STAGED_SCHEMA}, batch_id BIGINT")
+    if last is None:
+        return spark.createDataFrame([], STAGED_SCHEMA), added.drop("batch_id")
+    return read(f"{path}/base-{last}", STAGED_SCHEMA), added.where(F.col("batch_id") > last).drop("batch_id")
+
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current returns that ``current_returns`` keeps under ``path``."""
+    return merge_current(*_parts(spark, path))
 
-def current_returns(landed: DataFrame, current_path: str, checkpoint: str, buckets: int = CURRENT_BUCKETS,
+
+def current_returns(landed: DataFrame, path: str, checkpoint: str, compact_every: int = COMPACT_EVERY,
                     once: bool = True) -> StreamingQuery:
-    """Keep the current return per school and year as landed rows stream in."""
+    """Keep the current return per school and year as landed rows stream in; see ``read_current``.
+
+    A micro-batch that is repeated after a stop replaces its own files, and merging it again
+    changes nothing.
+    """
     staged = add_kpis(tidy_returns(landed.select(*EDUCATION_COLUMNS))).select(*STAGED_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = reduce_current(batch).withColumn("bucket", _bucket(buckets)).persist()
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            incoming.unpersist()
-            return
-        if path_exists(spark, current_path):
-            existing = spark.read.schema(incoming.schema).parquet(current_path).where(F.col("bucket").isin(touched))
-        else:
-            existing = spark.createDataFrame([], incoming.schema)
-        merged = reduce_current(existing.drop("bucket").unionByName(incoming.drop("bucket")))
-        merged = merged.withColumn("bucket", _bucket(buckets)).checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(current_path))
-        incoming.unpersist()
-
-    writer = staged.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        reduce_current(batch).write.mode("overwrite").parquet(f"{path}/added/batch_id={batch_id}")
+        if batch_id % compact_every == compact_every - 1:
+            read_current(spark, path).write.mode("overwrite").parquet(f"{path}/base-{batch_id}")
+            spark.createDataFrame([(batch_id,)], "batch_id BIGINT").write.mode("append").parquet(f"{path}/bases")
+
+    writer = staged.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(writer, once).start()
 
 
-def _replace_with(result_path: str):
+def _replace_with(result_path: str, summarise: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        summarise(batch).write.mode("overwrite").parquet(result_path)
     return write
 
 
@@ -120,11 +132,14 @@ def returns_per_lga_year(landed: DataFrame, result_path: str, checkpoint: str, o
     """Running rows, files and latest load per tidied LGA and school year."""
     rows = (landed.select(title_case(strip("lga")).alias("lga"), "year", "source_file", "loaded_at")
             .where(F.col("lga").isNotNull() & F.col("year").isNotNull()))
-    counts = rows.groupBy("lga", "year").agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("source_file").alias("_files"),
-        F.max("loaded_at").alias("last_loaded_at"))
-    result = counts.select("lga", "year", "rows", F.size("_files").cast("long").alias("files"), "last_loaded_at")
-    writer = (result.writeStream.outputMode("complete").foreachBatch(_replace_with(result_path))
+    per_file = rows.groupBy("lga", "year", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+
+    def summarise(files: DataFrame) -> DataFrame:
+        return files.groupBy("lga", "year").agg(
+            F.sum("rows").alias("rows"), F.count("source_file").alias("files"), F.max("last_loaded_at").alias("last_loaded_at"))
+
+    writer = (per_file.writeStream.outputMode("complete").foreachBatch(_replace_with(result_path, summarise))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, once).start()
 
@@ -136,12 +151,14 @@ def load_volume_by_day(landed: DataFrame, result_path: str, checkpoint: str, onc
     second_new_year = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
                                        F.lit("UTC"))
     late = F.col("loaded_at") >= second_new_year
-    days = landed.groupBy(F.window("loaded_at", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"), F.collect_set("source_file").alias("_files"),
-        F.count(F.when(F.coalesce(late, F.lit(False)), F.lit(1))).alias("late_rows"))
-    result = days.select(F.col("w.start").alias("window_start"), "rows",
-                         F.size("_files").cast("long").alias("files"), "late_rows")
-    writer = (result.writeStream.outputMode("complete").foreachBatch(_replace_with(result_path))
+    per_file = landed.groupBy(F.window("loaded_at", "1 day").alias("w"), "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(F.coalesce(late, F.lit(False)), F.lit(1))).alias("late_rows"))
+
+    def summarise(files: DataFrame) -> DataFrame:
+        return files.groupBy(F.col("w.start").alias("window_start")).agg(
+            F.sum("rows").alias("rows"), F.count("source_file").alias("files"), F.sum("late_rows").alias("late_rows"))
+
+    writer = (per_file.writeStream.outputMode("complete").foreachBatch(_replace_with(result_path, summarise))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, once).start()
 
@@ -162,16 +179,14 @@ def stream_landing_to_staging(spark: SparkSession, source_dir: str) -> DataFrame
     """The staging table after streaming every landed row that has arrived."""
     root = scratch_path(spark, "stream-staging")
     landing_to_staging(_education_stream(spark, source_dir), f"{root}/staging", f"{root}/checkpoint").awaitTermination()
-    return spark.read.schema(", ".join([EDUCATION_SCHEMA, "student_teacher_ratio DOUBLE",
-                                        "female_enrollment_pct DOUBLE", "female_teacher_pct DOUBLE"])
-                             ).parquet(f"{root}/staging")
+    return spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/staging")
 
 
 def stream_current_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current returns after streaming every landed row that has arrived."""
     root = scratch_path(spark, "stream-current")
     current_returns(_education_stream(spark, source_dir), f"{root}/current", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/current").select(*STAGED_COLUMNS)
+    return read_current(spark, f"{root}/current")
 
 
 def stream_returns_per_lga_year(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,10 +68,12 @@ def test_stream_current_returns_equal_batch(spark, arrivals):
     raw, files, scratch = arrivals
     root = scratch_path(spark, "test-stream-current")
     _run_in_two_starts(spark, files, scratch,
-                       lambda s: jobs.current_returns(s, f"{root}/current", f"{root}/ck", buckets=8))
-    got = spark.read.parquet(f"{root}/current").drop("bucket")
-    expected = returns.current_returns(stage_returns(_union(files)))
-    assert_same_rows(got, expected.toPandas())
+                       lambda s: jobs.current_returns(s, f"{root}/current", f"{root}/ck", compact_every=2))
+    expected = returns.current_returns(stage_returns(_union(files))).toPandas()
+    assert_same_rows(jobs.read_current(spark, f"{root}/current"), expected)
+    # A merge that was stopped before it was recorded does not count.
+    spark.createDataFrame([("half",)], "lga string").write.parquet(f"{root}/current/base-99")
+    assert_same_rows(jobs.read_current(spark, f"{root}/current"), expected)
 
 
 def test_stream_counts_per_lga_year_equal_batch(spark, arrivals):
