@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 
 from starmart.plans import (allocation, analytics, budget, dashboard, education, estimates, metrics, modelling, monthly,
-                            reconciliation, restatements, returns, services, warehouse)
+                            reconciliation, restatements, returns, services, versions, warehouse, withdrawals)
 from starmart.session import build_session
 from starmart.sources import uploads
 from starmart.sources.landing import education_raw, education_uploads
@@ -86,6 +86,8 @@ JOBS = {
     "anomalous_return_detection": modelling.anomalous_return_detection,
     "lga_profile_clustering": modelling.lga_profile_clustering,
     "mart_reconciliation": reconciliation.mart_reconciliation,
+    "versioned_education_mart": versions.versioned_education_mart,
+    "withdraw_landed_files": withdrawals.withdraw_landed_files,
     "restated_lga_figures": restatements.restated_lga_figures,
     "teacher_allocation": allocation.teacher_allocation,
     "revenue_budget_forecast": budget.revenue_budget_forecast,

@@ -277,3 +277,25 @@ SELECT a.snapshot, a.lga, a.year, a.schools, CAST(a.pupils AS BIGINT) AS pupils,
   CAST(a.pupils - b.pupils AS BIGINT) AS pupils_restated
 FROM a LEFT JOIN a AS b ON b.lga = a.lga AND b.year = a.year AND b.snapshot = a.snapshot - INTERVAL 1 YEAR
 """
+
+VERSIONED_EDUCATION_MART_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (ORDER BY lga, school_name, valid_from_year) AS school_key
+           FROM ({SCHOOL_DIMENSION_HISTORY_SQL}))
+SELECT v.school_key, c.lga, c.school_name, c.year, v.valid_from_year, v.school_type, v.ownership,
+  c.enrollment_total, c.teachers_total, c.classrooms, c.student_teacher_ratio, c.female_enrollment_pct, c.female_teacher_pct
+FROM ({CURRENT_RETURNS_SQL}) c JOIN v
+  ON v.lga = c.lga AND v.school_name = c.school_name AND c.year BETWEEN v.valid_from_year AND v.valid_to_year
+"""
+
+_WITHDRAWN = "source_file LIKE 'returns/2023/%' AND contains(source_file, '/correction_')"
+_FIGURES = """SELECT lga, school_name, year, count(*) AS n, CAST(sum(enrollment_total) AS BIGINT) AS pupils,
+  CAST(sum(teachers_total) AS BIGINT) AS teachers, bool_or({chosen}) AS changed FROM ({current}) GROUP BY lga, school_name, year"""
+
+WITHDRAW_LANDED_FILES_SQL = f"""
+WITH b AS ({_FIGURES.format(chosen=_WITHDRAWN, current=CURRENT_RETURNS_SQL)}),
+a AS ({_FIGURES.format(chosen="false", current=CURRENT_RETURNS_SQL.replace(
+    "FROM s", f"FROM (SELECT * FROM s WHERE source_file IS NULL OR NOT ({_WITHDRAWN}))"))})
+SELECT b.lga, b.school_name, b.year, b.n AS rows_before, coalesce(a.n, 0) AS rows_after, b.pupils AS pupils_before,
+  a.pupils AS pupils_after, b.teachers AS teachers_before, a.teachers AS teachers_after
+FROM b LEFT JOIN a USING (lga, school_name, year) WHERE b.changed
+"""
