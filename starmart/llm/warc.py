@@ -42,6 +42,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def _fits(stated: str, payload: bytes) -> bool:
+    """Whether a payload has the stated digest, in base32 or hexadecimal; one by an unknown algorithm is not checked."""
+    algorithm, _, value = stated.rpartition(":")
+    name = (algorithm or "sha1").lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return True
+    digest = hashlib.new(name, payload).digest()
+    return value.lower().rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+
+
 def build_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
                  revisit: bool, date: str) -> bytes:
     """One record: an HTTP response with its payload, or a revisit with the response's headers only."""
@@ -133,11 +143,14 @@ def _parse(data: bytes, at: int) -> tuple[int, dict | str]:
     end = begin + int(fields["content-length"])
     if data[end:end + 4] != b"\r\n\r\n":
         return at, "block length is wrong"
-    http, _, body = data[begin:end].partition(b"\r\n\r\n")
+    # Only an HTTP message has headers of its own before the payload.
+    http, body = b"", data[begin:end]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, body = body.partition(b"\r\n\r\n")
     size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
     revisit = fields.get("warc-type") == "revisit"
     stated = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if not revisit and stated and stated != payload_digest(body):
+    if not revisit and stated and not _fits(stated, body):
         return at, "payload digest differs"
     return end + 4, {
         "record_type": fields.get("warc-type"), "page_id": _page_of(fields.get("warc-record-id")),
