@@ -28,6 +28,8 @@ TRAINING_ROWS = 3000
 # Longer texts are fitted in runs of this many lines.
 _RUN_LINES = 200
 _ITERATIONS = 150
+# Texts that each text of the rarer label lends a passage to.
+_SPLICES = 3
 
 SYMBOLS = "#*$%&|<>"
 _WINDOW = 3
@@ -47,7 +49,7 @@ _CLASSES = {
     "shouts": _class("!?"),
     "stops": _class(".:;"),
 }
-N_TRAITS = 11
+N_TRAITS = 12
 
 
 class TextLines:
@@ -70,8 +72,10 @@ class TextLines:
 
         # Words in three-word windows that occur twice or more in their text.
         repeated = np.zeros(len(text_of), bool)
+        hashes = words.hashes()
+        stutters = np.zeros(len(text_of), bool)
+        stutters[1:] = (hashes[1:] == hashes[:-1]) & (text_of[1:] == text_of[:-1])
         if len(text_of) >= _WINDOW:
-            hashes = words.hashes()
             last = len(hashes) - _WINDOW + 1
             keys = text_of[:last].astype(np.uint64) * _NGRAM[4]
             for k in range(_WINDOW):
@@ -105,18 +109,19 @@ class TextLines:
 
         size = np.maximum(ends - starts, 1)
         part = {name: (s[ends] - s[starts]) / size for name, s in sums.items()}
-        repeats = within(repeated)
+        repeats, same_again = within(repeated), within(stutters)
         tails = np.append(heads, len(text_of))[1:]
         letters = part["upper"] + part["lower"]
         self.traits = np.column_stack([
             np.ones(len(heads)),
-            np.minimum(part["symbols"] * 10, 2),
+            np.minimum(part["symbols"] * 50, 3),
             part["upper"] / np.maximum(letters, 1e-9),
             part["upper"] > 0.5,
             part["digits"] * 5,
             np.minimum(part["shouts"] * 10, 2),
             np.minimum(part["stops"] * 20, 2),
             (repeats[tails] - repeats[heads]) / self.line_words,
+            np.minimum((same_again[tails] - same_again[heads]) / self.line_words * 10, 3),
             duplicate,
             np.log1p(self.line_words) / 5,
             np.minimum(size / self.line_words / 10, 3),
@@ -154,21 +159,22 @@ class LineField:
         return labels[::-1]
 
 
-def fit_field(runs: list[tuple[np.ndarray, int]], iterations: int = _ITERATIONS) -> LineField:
-    """Fit a field to runs of line traits, each with the label of its lines, by maximum likelihood."""
+def fit_field(runs: list[tuple[np.ndarray, np.ndarray]], iterations: int = _ITERATIONS) -> LineField:
+    """Fit a field to runs of consecutive lines, traits and labels of each line, by maximum likelihood."""
     weights, transitions = np.zeros(N_TRAITS), np.zeros((2, 2))
     if not runs:
         return LineField(np.eye(1, N_TRAITS)[0], transitions)
     longest = max(len(t) for t, _ in runs)
     order = sorted(range(len(runs)), key=lambda k: -len(runs[k][0]))
     lengths = np.array([len(runs[k][0]) for k in order])
-    truth = np.array([runs[k][1] for k in order])
+    truth = np.zeros((longest, len(runs)), int)
     traits = np.zeros((longest, len(runs), N_TRAITS))
+    seen_pairs = np.zeros((2, 2))
     for column, k in enumerate(order):
-        traits[:len(runs[k][0]), column] = runs[k][0]
+        traits[:lengths[column], column], truth[:lengths[column], column] = runs[k]
+        np.add.at(seen_pairs, (runs[k][1][:-1], runs[k][1][1:]), 1)
     alive = [int(np.searchsorted(-lengths, -t, "left")) for t in range(longest)]  # runs longer than t
     total = lengths.sum()
-    seen_pairs = np.array([((lengths - 1) * (truth == y)).sum() for y in (0, 1)])
     moment = [np.zeros(N_TRAITS), np.zeros((2, 2))]
     speed = [np.zeros(N_TRAITS), np.zeros((2, 2))]
     for step in range(1, iterations + 1):
@@ -190,25 +196,52 @@ def fit_field(runs: list[tuple[np.ndarray, int]], iterations: int = _ITERATIONS)
         for t in range(longest):
             n = alive[t]
             sure = np.exp(ahead[t, :n, 1] + behind[t, :n, 1] - norm[:n])
-            slope += (truth[:n] - sure) @ traits[t, :n]
+            slope += (truth[t, :n] - sure) @ traits[t, :n]
             if t:
                 both = (ahead[t - 1, :n, :, None] + transitions + (scores[t, :n] + behind[t, :n])[:, None, :]
                         - norm[:n, None, None])
                 pairs -= np.exp(both).sum(0)
-        pairs[[0, 1], [0, 1]] += seen_pairs
+        pairs += seen_pairs
         for k, (value, gradient) in enumerate(((weights, slope), (transitions, pairs))):
-            gradient = gradient / total - 1e-3 * value
+            gradient = gradient / total - 1e-4 * value
             moment[k] = 0.9 * moment[k] + 0.1 * gradient
             speed[k] = 0.99 * speed[k] + 0.01 * gradient ** 2
             value += 0.1 * (moment[k] / (1 - 0.9 ** step)) / (np.sqrt(speed[k] / (1 - 0.99 ** step)) + 1e-8)
     return LineField(weights, transitions)
 
 
+def spliced_runs(texts_lines: list[tuple[int, np.ndarray]], seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Runs of lines with their labels: every text by itself, and texts with a passage of the other label.
+
+    A text is its label and the traits of its lines. Texts of the rarer label each lend a
+    passage to _SPLICES of the others, at any line, so that the field learns where labels change.
+    """
+    draw = np.random.default_rng(seed)
+    runs, by_label = [], ([], [])
+    for label, traits in texts_lines:
+        for k in range(0, len(traits), _RUN_LINES):
+            part = traits[k:k + _RUN_LINES]
+            runs.append((part, np.full(len(part), label)))
+        if len(traits):
+            by_label[label].append(traits)
+    rare = int(len(by_label[1]) < len(by_label[0]))
+    hosts = by_label[1 - rare]
+    for guest in by_label[rare] * _SPLICES if hosts else []:
+        host = hosts[draw.integers(len(hosts))][:_RUN_LINES]
+        length = draw.integers(1, min(len(guest), _RUN_LINES) + 1)
+        start, place = draw.integers(len(guest) - length + 1), draw.integers(len(host) + 1)
+        labels = np.full(len(host) + length, 1 - rare)
+        labels[place:place + length] = rare
+        runs.append((np.concatenate([host[:place], guest[start:start + length], host[place:]]), labels))
+    return runs
+
+
 def train_field(docs: DataFrame, labels: DataFrame, label: str = "quality",
                 rows: int = TRAINING_ROWS) -> LineField:
-    """Fit a field on at most ``rows`` labelled documents; every line takes its document's label.
+    """Fit a field on at most ``rows`` labelled documents, whole and spliced with one another.
 
-    Without labelled documents, every line counts as content.
+    Every line takes the label of the document it comes from. Without labelled documents,
+    every line counts as content.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,11 +255,10 @@ def train_field(docs: DataFrame, labels: DataFrame, label: str = "quality",
                     [pa.array([x[0] for x in found], pa.int32()), pa.array([x[1] for x in found], pa.binary())],
                     names=["label", "traits"])
 
-    runs = []
-    for row in training_sample(docs, labels, label, rows).mapInArrow(run, "label int, traits binary").collect():
-        traits = np.frombuffer(row["traits"], np.float32).reshape(-1, N_TRAITS)
-        runs += [(traits[k:k + _RUN_LINES], row["label"]) for k in range(0, len(traits), _RUN_LINES)]
-    return fit_field(runs)
+    found = training_sample(docs, labels, label, rows).mapInArrow(run, "label int, traits binary").collect()
+    # Sorted, so that reruns splice the same texts.
+    return fit_field(spliced_runs([(row["label"], np.frombuffer(row["traits"], np.float32).reshape(-1, N_TRAITS))
+                                   for row in sorted(found)]))
 
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
