@@ -16,7 +16,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Words, and chunks of words, remembered by one worker; when full, that memory starts over.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 _LONGEST_REMEMBERED = 48
 
 # A word with the space before it; signs with the word behind them, as in 't; white
