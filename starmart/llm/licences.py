@@ -218,6 +218,8 @@ SENTENCES = [
 # Phrases whose places are counted, and their labels.
 PHRASES = [("mit", "under the mit license"), ("apache-2", "apache license version 2"), ("cc-by-nc", "cc by nc")]
 _PHRASE_SCORE = 0.8
+# Priorities of rules run from 1 to this.
+HIGHEST_PRIORITY = 9
 
 
 def rules() -> list[tuple[str, str, str, int, float]]:
@@ -258,6 +260,31 @@ def _by_keyword(rows: list[tuple[str, str, str, int, float]]) -> Column:
     return F.array(*[F.struct(F.lit(k).alias("keyword"), F.array(*v).alias("rules")) for k, v in groups.items()])
 
 
+def uncovered(detections: Column) -> Column:
+    """Labels and highest confidence of the detections that do not lie within one of higher priority.
+
+    One pass in order of their starts, longer and more important ones first, meets whatever
+    covers a detection before the detection itself. So it is enough to know how far those of
+    each priority have reached.
+    """
+    in_order = F.array_sort(F.transform(detections, lambda one: F.struct(
+        one["start"].alias("start"), (-one["stop"]).alias("back"), (-one["priority"]).alias("rank"),
+        one["label"].alias("label"), one["confidence"].alias("confidence"))))
+    start = F.struct(F.array_repeat(F.lit(-1), HIGHEST_PRIORITY).alias("reached"),
+                     F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
+
+    def step(done: Column, one: Column) -> Column:
+        stop, priority = -one["back"], -one["rank"]
+        covered = F.exists(F.slice(done["reached"], priority + 1, HIGHEST_PRIORITY), lambda reached: reached >= stop)
+        return F.when(covered, done).otherwise(F.struct(
+            F.transform(done["reached"], lambda reached, k: F.when(k + 1 == priority, F.greatest(reached, stop))
+                        .otherwise(reached)).alias("reached"),
+            F.array_union(done["labels"], F.array(one["label"])).alias("labels"),
+            F.greatest(done["score"], one["confidence"]).alias("score")))
+
+    return F.aggregate(in_order, start, step)
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence notices of every whole text, one row per document.
 
@@ -285,18 +312,15 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
     found = spaced.select("doc_id", F.when(words == "  ", 0).otherwise(_n_words(words) - 1).cast("long").alias("n_words"),
                           detected(phrases).alias("base"), detected(_by_keyword(rules())).alias("own"))
-    own = F.col("own")
-    kept = F.filter(own, lambda one: ~F.exists(own, lambda other: (
-        (other["start"] <= one["start"]) & (other["stop"] >= one["stop"]) & (other["priority"] > one["priority"]))))
-    found = found.select("doc_id", "n_words", "base", kept.alias("kept"))
+    found = found.select("doc_id", "n_words", "base", uncovered(F.col("own")).alias("kept"))
 
-    def labels(*columns: str) -> Column:
-        return F.array_join(F.array_sort(F.array_distinct(F.concat(*[F.col(c)["label"] for c in columns]))), ",")
+    def labels(*columns: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.concat(*columns))), ",")
 
     starts = F.col("base")["start"].cast("array<long>")
     return found.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
-        labels("base").alias("base_labels"), labels("base", "kept").alias("labels"),
-        F.coalesce(F.array_max(F.concat(F.col("base")["confidence"], F.col("kept")["confidence"])), F.lit(0.0))
-        .alias("score"))
+        labels(F.col("base.label")).alias("base_labels"),
+        labels(F.col("base.label"), F.col("kept.labels")).alias("labels"),
+        F.greatest(F.array_max("base.confidence"), F.col("kept.score")).alias("score"))
