@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _located(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

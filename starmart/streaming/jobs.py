@@ -34,8 +34,8 @@ from starmart.plans.education import STAGED_COLUMNS, add_kpis, tidy_returns
 from starmart.plans.returns import current_returns as reduce_current
 from starmart.plans.returns import merge_current
 from starmart.session import scratch_path
-from starmart.sources.paths import path_exists
-from starmart.sources.landing import EDUCATION_COLUMNS, EDUCATION_SCHEMA
+from starmart.sources.paths import is_folder, path_exists
+from starmart.sources.landing import EDUCATION_COLUMNS, EDUCATION_SCHEMA, table_path
 from starmart.sources.uploads import landed_rows, parse_lines, quarantined_lines
 
 UPLOAD_SCHEMA = "file_name STRING, line_no BIGINT, line STRING"
@@ -55,6 +55,14 @@ def read_stream(spark: SparkSession, folder: str, schema: str, pattern: str | No
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema: str) -> DataFrame:
+    """The landing table ``name`` as a stream, whether it is one Parquet file or a folder of them."""
+    path = table_path(source_dir, name)
+    if is_folder(spark, path):
+        return read_stream(spark, path, schema)
+    return read_stream(spark, source_dir, schema, f"{name}.parquet")
+
+
 def _trigger(writer, once: bool):
     return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
 
@@ -164,7 +172,7 @@ def load_volume_by_day(landed: DataFrame, result_path: str, checkpoint: str, onc
 
 
 def _education_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_stream(spark, source_dir, EDUCATION_SCHEMA, "education_raw.parquet")
+    return table_stream(spark, source_dir, "education_raw", EDUCATION_SCHEMA)
 
 
 def stream_upload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -114,3 +114,15 @@ def test_stream_upload_ingest_equals_batch(spark, small_dir, tmp_path):
     assert_same_rows(got, uploads.ingest_education_uploads(spark, small_dir).drop("loaded_at").toPandas())
     got_q = spark.read.parquet(f"{root}/quarantine").drop("batch_id")
     assert_same_rows(got_q, uploads.upload_quarantine(spark, small_dir).toPandas())
+
+
+@pytest.mark.parametrize("job, table, ignored", [
+    (jobs.stream_returns_per_lga_year, "education_raw", []),
+    (jobs.stream_landing_to_staging, "education_raw", []),
+    (jobs.stream_current_returns, "education_raw", []),
+])
+def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, small_dir, tmp_path, job, table, ignored):
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    expected = job(spark, small_dir).drop(*ignored).toPandas()
+    assert len(expected)
+    assert_same_rows(job(spark, str(tmp_path)).drop(*ignored), expected)
