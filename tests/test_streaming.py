@@ -118,6 +118,7 @@ def test_stream_upload_ingest_equals_batch(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("job, table, ignored", [
     (jobs.stream_returns_per_lga_year, "education_raw", []),
+    (jobs.windowed_load_volume, "education_raw", []),
     (jobs.stream_landing_to_staging, "education_raw", []),
     (jobs.stream_current_returns, "education_raw", []),
 ])
