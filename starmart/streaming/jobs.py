@@ -178,7 +178,7 @@ def _education_stream(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_upload_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed rows after streaming every uploaded file that has arrived."""
     root = scratch_path(spark, "stream-upload-ingest")
-    lines = read_stream(spark, source_dir, UPLOAD_SCHEMA, "education_uploads.parquet")
+    lines = table_stream(spark, source_dir, "education_uploads", UPLOAD_SCHEMA)
     upload_ingest(lines, f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/landing").select(*EDUCATION_COLUMNS)
 

@@ -121,6 +121,7 @@ def test_stream_upload_ingest_equals_batch(spark, small_dir, tmp_path):
     (jobs.windowed_load_volume, "education_raw", []),
     (jobs.stream_landing_to_staging, "education_raw", []),
     (jobs.stream_current_returns, "education_raw", []),
+    (jobs.stream_upload_ingest, "education_uploads", ["loaded_at"]),
 ])
 def test_a_table_stored_as_a_folder_streams_like_a_single_file(spark, small_dir, tmp_path, job, table, ignored):
     spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
