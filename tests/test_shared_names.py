@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from starmart.plans import education
+from starmart.plans import dashboard, education
 from starmart.sources.landing import EDUCATION_SCHEMA
 
 
@@ -23,3 +23,12 @@ def test_the_fact_pairs_rows_with_every_school_of_their_name(spark, monkeypatch)
                 .join(mart.dim_lga, F.col("lga") == F.col("lga_name")).withColumn("date_key", F.lit(1).cast("long")))
     assert mart.fact.count() == 40 * 40 + 5 * 5 + 1
     assert_same_rows(mart.fact, expected.select(*education.FACT_COLUMNS).toPandas())
+
+
+def test_figures_of_counted_rows_equal_those_of_the_view(spark):
+    mart = education.EducationMart(_returns(spark))
+    assert mart.counted_view.count() == 40 * 2 + 5 * 2 + 1
+    assert mart.view.count() == 40 * 40 + 5 * 5 + 1
+    for figures in (dashboard.headline, dashboard.ratio_by_lga_of, dashboard.ownership_split_of, dashboard.detail_of,
+                    dashboard.filter_options_of):
+        assert_same_rows(figures(mart.counted_view), figures(mart.view).toPandas())
