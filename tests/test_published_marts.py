@@ -108,3 +108,11 @@ def test_planted_duplicates_and_orphans_stop_the_load(spark, small_dir):
 def test_overlapping_ranges(spark):
     ranges = spark.createDataFrame([(0, 3), (3, 2), (5, 0), (5, 4), (8, 1)], "start long, size long")
     assert overlapping_ranges(ranges, "start", "size").collect() == [(5, 4)]
+
+
+def test_running_ids_take_little_space(spark):
+    layers = Layers(spark, scratch_path(spark, "test-ids"), scratch_name("ids"))
+    layers.replace("dwh", "ids", "id BIGINT", spark.range(1_000_000).coalesce(1))
+    files = spark.read.format("binaryFile").load(layers.path("dwh", "ids")).where("path like '%.parquet'")
+    assert files.agg(F.sum("length")).first()[0] < 500_000
+    assert layers.table("dwh", "ids").agg(F.sum("id"), F.count("id")).first() == (499_999_500_000, 1_000_000)
