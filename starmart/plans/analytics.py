@@ -172,11 +172,11 @@ def ratio_quantiles(current: DataFrame, year: int = 2024) -> DataFrame:
                     F.col("_min").alias("min_ratio"), F.col("_max").alias("max_ratio"))
 
 
-def enrolment_trend(current: DataFrame) -> DataFrame:
-    """Least-squares enrolment slope per school over 3+ years, projected a year ahead.
+def school_trends(current: DataFrame) -> DataFrame:
+    """Each school's reported years and last pupils, and its least-squares trend where it has 3+ years.
 
-    Sums are exact 64-bit integers over years counted from the school's first year,
-    so the fit does not lose precision to large year values.
+    Sums are exact 64-bit integers over years counted from the year 2000, so the fit does
+    not lose precision to large year values.
     """
     pupils = school_year_pupils(current).where(F.col("pupils").isNotNull())
     x = (F.col("year") - F.lit(2000)).cast("long")
@@ -184,7 +184,7 @@ def enrolment_trend(current: DataFrame) -> DataFrame:
     s = pupils.groupBy(*SCHOOL).agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"), F.sum(y * y).cast("double").alias("syy_d"),
-        F.max("year").alias("last_year")).where(F.col("n") >= 3)
+        F.max("year").alias("last_year"), F.max_by("pupils", "year").alias("last_pupils"))
     n = F.col("n").cast("double")
     sxx = (F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
     sxy = (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double")
@@ -193,10 +193,17 @@ def enrolment_trend(current: DataFrame) -> DataFrame:
     mean_x = F.col("sx").cast("double") / n
     mean_y = F.col("sy").cast("double") / n
     next_x = (F.col("last_year") + 1 - 2000).cast("double")
+    enough = F.col("n") >= 3
     return s.select(
-        *SCHOOL, F.col("n").cast("long").alias("years"), slope.alias("slope"),
-        (mean_y + slope * (next_x - mean_x)).alias("projected_next"),
-        F.when(syy != 0, (sxy * sxy) / (sxx * syy)).alias("r_squared"))
+        *SCHOOL, F.col("n").cast("long").alias("years"), "last_year", "last_pupils",
+        F.when(enough, slope).alias("slope"),
+        F.when(enough, mean_y + slope * (next_x - mean_x)).alias("projected_next"),
+        F.when(enough & (syy != 0), (sxy * sxy) / (sxx * syy)).alias("r_squared"))
+
+
+def enrolment_trend(current: DataFrame) -> DataFrame:
+    """Least-squares enrolment slope per school over 3+ years, projected a year ahead."""
+    return school_trends(current).where(F.col("years") >= 3).select(*SCHOOL, "years", "slope", "projected_next", "r_squared")
 
 
 def lga_change(summary: DataFrame) -> DataFrame:
