@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import dealt_by
 from starmart.plans.analytics import lga_year_summary
 from starmart.plans.returns import RETURN_KEY, keyed_returns
-from starmart.plans.education import stage_returns
+from starmart.plans.education import STAGED_COLUMNS, add_kpis, tidy_returns
 from starmart.sources.landing import education_raw
 
 # Yearly publication dates, UTC.
@@ -24,7 +25,7 @@ PUBLICATION_DATES = tuple(f"{year}-07-01 00:00:00" for year in range(2019, 2027)
 def standing_returns(staged: DataFrame, snapshots: Sequence[str]) -> DataFrame:
     """Each distinct staged return once per snapshot (UTC) at which it was the current one.
 
-    ``_number`` is the snapshot's place in time.
+    ``_number`` is the snapshot's place in time. ``staged`` may hold repeats.
     """
     moments = F.array(*[F.struct(F.lit(k).alias("_number"), F.lit(f"{moment}Z").cast("timestamp").alias("snapshot"))
                         for k, moment in enumerate(sorted(set(snapshots)))])
@@ -46,4 +47,8 @@ def restated_figures(staged: DataFrame, snapshots: Sequence[str] = PUBLICATION_D
 
 def restated_lga_figures(spark: SparkSession, source_dir: str, snapshots: Sequence[str] = PUBLICATION_DATES) -> DataFrame:
     """Each LGA's school figures as known at every publication date."""
-    return restated_figures(stage_returns(education_raw(spark, source_dir)), snapshots)
+    raw = education_raw(spark, source_dir)
+    # Repeats are removed after tidying, which removes those of the landing too. They and the
+    # versions of a return are found in the same partitions.
+    tidied = add_kpis(tidy_returns(raw)).select(*STAGED_COLUMNS)
+    return restated_figures(dealt_by(tidied, RETURN_KEY, raw.count()), snapshots)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from starmart.operators import keys
 from starmart.plans.education import stage_returns
 from starmart.plans.estimates import approx_distinct_schools_per_lga
+from starmart.plans.restatements import restated_lga_figures
 from starmart.sources.landing import education_raw
 
 
-@pytest.mark.parametrize("result", [lambda spark, folder: stage_returns(education_raw(spark, folder)), approx_distinct_schools_per_lga])
+@pytest.mark.parametrize("result", [lambda spark, folder: stage_returns(education_raw(spark, folder)), approx_distinct_schools_per_lga,
+                                    restated_lga_figures])
 def test_dealing_rows_out_changes_no_result(spark, small_dir, monkeypatch, result):
     whole = result(spark, small_dir).collect()
     monkeypatch.setattr(keys, "ROWS_IN_TASK", 50)
