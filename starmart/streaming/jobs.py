@@ -154,11 +154,10 @@ def returns_per_lga_year(landed: DataFrame, result_path: str, checkpoint: str, o
 
 def load_volume_by_day(landed: DataFrame, result_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Rows, files and late rows per UTC day of loading, by event time."""
-    # A row is late when its school year is below the UTC year of loading minus one,
-    # that is when it was loaded on or after 1 January (UTC) of school year + 2.
-    second_new_year = F.make_timestamp(F.col("year") + 2, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0),
-                                       F.lit("UTC"))
-    late = F.col("loaded_at") >= second_new_year
+    # A row is late when its school year is below the UTC year of loading minus one. Years are
+    # compared as numbers, since a mistyped one may lie beyond every timestamp.
+    loaded_utc = F.to_utc_timestamp("loaded_at", F.current_timezone())
+    late = F.col("year") < F.year(loaded_utc) - 1
     per_file = landed.groupBy(F.window("loaded_at", "1 day").alias("w"), "source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.coalesce(late, F.lit(False)), F.lit(1))).alias("late_rows"))
 

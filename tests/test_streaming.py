@@ -100,6 +100,14 @@ def test_stream_daily_volume_equal_batch(spark, arrivals):
     assert_same_rows(spark.read.parquet(f"{root}/result"), expected.toPandas())
 
 
+def test_years_beyond_every_timestamp_are_counted(spark, small_dir, tmp_path):
+    row = education_raw(spark, small_dir).limit(1).withColumn("loaded_at", F.lit("2024-03-01 12:00:00").cast("timestamp"))
+    # Mistyped years made up for the test, next to the last late one, the first that is not, and none.
+    years = spark.createDataFrame([(y,) for y in (3_000_000_000, 300_000, -300_000, 2022, 2023, None)], "year BIGINT")
+    row.drop("year").crossJoin(years).select(*EDUCATION_COLUMNS).write.parquet(str(tmp_path / "education_raw.parquet"))
+    assert [(r["rows"], r.late_rows) for r in jobs.windowed_load_volume(spark, str(tmp_path)).collect()] == [(6, 2)]
+
+
 def test_stream_upload_ingest_equals_batch(spark, small_dir, tmp_path):
     lines = education_uploads(spark, small_dir)
     names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
